@@ -124,7 +124,7 @@ def parse_headers(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def accepted_headers(parsed: DataFrame) -> DataFrame:
     """Accepted exports with what their data lines need: layout and column labels."""
     return parsed.filter("accepted").select(
-        "export_id", "stat_id", "header_rows", "total_label", "years", "labels")
+        "export_id", "stat_id", "header_rows", "downloaded_at", "total_label", "years", "labels")
 
 
 def rejected_exports(parsed: DataFrame) -> DataFrame:

@@ -66,8 +66,8 @@ class PanelBuild:
         """Every existing value cell of every region line, numeric or not."""
         return cell_ops.unpivot_cells(
             self.looked_up,
-            ["export_id", "stat_id", "line_no", F.col("first_cell").alias("raw_region"),
-             "region", "code"])
+            ["export_id", "stat_id", "downloaded_at", "line_no",
+             F.col("first_cell").alias("raw_region"), "region", "code"])
 
     @cached_property
     def values(self) -> DataFrame:
@@ -77,6 +77,11 @@ class PanelBuild:
     def panel(self) -> DataFrame:
         return self.values.filter(F.col("value").isNotNull()).select(*PANEL_COLUMNS)
 
+    @cached_property
+    def dated_panel(self) -> DataFrame:
+        """The panel with each export's download time, for merging revisions."""
+        return self.values.filter(F.col("value").isNotNull()).select(*PANEL_COLUMNS, "downloaded_at")
+
     @cached_property
     def totals(self) -> DataFrame:
         """Numeric cells of the total lines, as their own series per export."""

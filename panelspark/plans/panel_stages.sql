@@ -75,4 +75,72 @@ totals AS (
          CASE WHEN regexp_full_match(t.cells[lb.col_pos + 1], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
               THEN TRY_CAST(regexp_replace(t.cells[lb.col_pos + 1], '^\s+|\s+$', '', 'g') AS DOUBLE) END AS value
   FROM total_lines t JOIN labels lb ON lb.export_id = t.export_id AND lb.col_pos < len(t.cells)
+),
+layer AS (
+  SELECT feature_id, set_id, properties['REGION_CD'] AS code, properties['REGION_NM'] AS region_name,
+         geometry.type AS geometry_type, geometry.coordinates AS coordinates
+  FROM boundary_features
+  WHERE properties['REGION_CD'] IS NOT NULL AND geometry IS NOT NULL
+),
+cand AS (
+  SELECT p.stat_id, p.region, p.year, p.category, p.code, p.value, p.export_id, c.downloaded_at
+  FROM panel p JOIN cat c USING (export_id) WHERE p.region IS NOT NULL
+),
+merged AS (
+  SELECT stat_id, region, code, year, category, value, export_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY stat_id, region, year, category
+                                 ORDER BY downloaded_at DESC, export_id DESC, value DESC) AS rn
+    FROM cand) WHERE rn = 1
+),
+busiest_export AS (
+  SELECT export_id FROM panel GROUP BY export_id ORDER BY count(*) DESC, export_id LIMIT 1
+),
+fullest_slice AS (
+  SELECT export_id, year, category FROM panel WHERE export_id = (SELECT export_id FROM busiest_export)
+  GROUP BY export_id, year, category ORDER BY count(*) DESC, year DESC, category LIMIT 1
+),
+busiest_stat AS (
+  SELECT stat_id FROM merged GROUP BY stat_id ORDER BY count(*) DESC, stat_id LIMIT 1
+),
+fullest_merged_slice AS (
+  SELECT stat_id, year, category FROM merged WHERE stat_id = (SELECT stat_id FROM busiest_stat)
+  GROUP BY stat_id, year, category ORDER BY count(*) DESC, year DESC, category LIMIT 1
+),
+largest_set AS (
+  SELECT set_id FROM layer GROUP BY set_id ORDER BY count(*) DESC, set_id LIMIT 1
+),
+vt0 AS (
+  SELECT export_id, line_no, col_pos, category, value, starts_with(CAST(value AS VARCHAR), '-') AS neg,
+         regexp_extract(CAST(abs(value) AS VARCHAR), '^([0-9.]+)', 1) AS mant,
+         coalesce(TRY_CAST(regexp_extract(CAST(abs(value) AS VARCHAR), '[eE]([+-]?[0-9]+)$', 1) AS INTEGER), 0) AS ex
+  FROM panel
+),
+vt1 AS (
+  SELECT *, split_part(mant, '.', 1) AS ip,
+         CASE WHEN contains(mant, '.') THEN split_part(mant, '.', 2) ELSE '' END AS fp
+  FROM vt0
+),
+vt2 AS (
+  SELECT *, length(ip) + ex - (length(ip || fp) - length(ltrim(ip || fp, '0'))) AS pt,
+         rtrim(ltrim(ip || fp, '0'), '0') AS dg
+  FROM vt1
+),
+vt3 AS (
+  SELECT *,
+         CASE WHEN dg = '' OR pt <= 0 THEN '0'
+              WHEN pt >= length(dg) THEN dg || repeat('0', pt - length(dg))
+              ELSE substr(dg, 1, pt) END AS int_digits,
+         CASE WHEN dg <> '' AND pt > 0 AND pt < length(dg) THEN substr(dg, pt + 1)
+              WHEN dg <> '' AND pt <= 0 THEN repeat('0', -pt) || dg
+              ELSE '0' END AS frac_digits
+  FROM vt2
+),
+value_text AS (
+  SELECT export_id, line_no, col_pos, category, value,
+         (CASE WHEN neg THEN '-' ELSE '' END) || int_digits || '.' || frac_digits AS plain,
+         (CASE WHEN neg THEN '-' ELSE '' END)
+           || ltrim(reverse(regexp_replace(reverse(int_digits), '([0-9]{3})', '\1,', 'g')), ',')
+           || '.' || frac_digits AS grouped
+  FROM vt3
 )
+

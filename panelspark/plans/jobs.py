@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import audit, boundaries, change, headers, revisions, shares, slices
-from panelspark.operators.ordering import number_within_groups
 from panelspark.functions.text import with_decimal_text
 from panelspark.plans import storage, views
-from panelspark.plans.panel import PANEL_COLUMNS, PanelBuild
+from panelspark.plans.panel import PanelBuild
 from panelspark.session import job_dir
 from panelspark.sources.tables import load_tables, read_table
 
@@ -275,6 +274,11 @@ def boundary_layer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*[F.col(c).cast(t) for c, t in types])
 
 
+def boundary_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boundary features the layer sets aside: no code key, or no geometry."""
+    return boundaries.boundary_quarantine(read_table(spark, tables_dir, "boundary_features"))
+
+
 def unmatched_boundaries(spark: SparkSession, tables_dir: str, set_id: int | None = None) -> DataFrame:
     layer = _layer(spark, tables_dir)
     if set_id is None:

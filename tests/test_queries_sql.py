@@ -37,6 +37,7 @@ CASES = {
     "slice_titles": (jobs.slice_titles, "slice_titles"),
     "rate_shares": (jobs.rate_shares, "rate_shares"),
     "boundary_layer_ingest": (jobs.boundary_layer_ingest, "boundary_layer_ingest"),
+    "boundary_quarantine": (jobs.boundary_quarantine, "boundary_quarantine"),
     "unmatched_boundaries": (jobs.unmatched_boundaries, "unmatched_boundaries"),
     "region_ranking": (jobs.region_ranking, "region_ranking"),
     "heatmap_grid": (jobs.heatmap_grid, "heatmap_grid"),

@@ -11,11 +11,14 @@ from panelspark.operators.sizing import DEFAULT_LIMIT_BYTES, broadcast_if_small
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each ``(export_id, line_no)`` once; a repeated line is a copy of the first.
 
-    The shuffle is keyed by both columns, so a file with a large share of all
-    lines still spreads over every reducer, and the map side drops the copies
-    it sees before shuffling.
+    Because repeats are exact copies, whole-row ``distinct`` gives the same
+    result as deduplicating on the key, and it runs as a hash aggregation
+    (deduplicating on the key alone would keep the cell array in an
+    aggregation buffer and fall back to sorting). The shuffle is keyed by the
+    line itself, so a file with a large share of all lines still spreads over
+    every reducer, and the map side drops the copies it sees before shuffling.
     """
-    return lines.dropDuplicates(["export_id", "line_no"])
+    return lines.select("export_id", "line_no", "cells").distinct()
 
 
 def body_lines(lines: DataFrame, accepted: DataFrame,

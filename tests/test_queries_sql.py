@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from panelspark.plans import jobs
-from panelspark.plans.oracle import query_sql
+from panelspark.plans.sql_statements import query_sql
 from panelspark.streaming import ingest, merge, ranking
 from tests.compare import assert_same_rows
 from tests.conftest import duck

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import decontamination, host_quality, secret_scan, shingle_join, source_mixing
+from panelspark.llm import decontamination, host_quality, license_scan, pitman_yor, repeated_passages, secret_scan, shingle_join, source_mixing, token_counts, web_archives
 from panelspark.llm.shipping import ship_package
+from panelspark.session import ensure_checkpoint_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +50,37 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its number of word shingles and the group of similar documents it belongs to."""
     return shingle_join.similar_groups(_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives, and read every record back through the index."""
+    folder = f"{ensure_checkpoint_dir(spark)}/archives-{uuid4().hex}"
+    web_archives.write_archives(_table(spark, tables_dir, "pages"), f"{folder}/monolithic")
+    index = web_archives.normalise(spark, f"{folder}/monolithic", f"{folder}/records")
+    return web_archives.read_records(index).select(
+        web_archives.page_id(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        web_archives.page_id(F.col("refers_to")).alias("refers_to"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    counts = token_counts.count_tokens(_table(spark, tables_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with one of smaller id."""
+    return repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the licences it states, and the likeliest one with its score."""
+    found = license_scan.find_licences(_table(spark, tables_dir, "documents"))
+    best = F.get("licences", F.lit(0))
+    return found.select("doc_id", F.size("licences").cast("long").alias("n_licences"), best["licence"].alias("licence"),
+                        best["score"].alias("score"), F.transform("licences", lambda x: x["licence"]).alias("licences"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of the corpus, beside that of plain word counts."""
+    return pitman_yor.score_corpus(_table(spark, tables_dir, "documents"))

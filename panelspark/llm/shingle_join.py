@@ -35,11 +35,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import components
+from panelspark.llm.sizing import few
+from panelspark.llm.stored import stored
 from panelspark.llm.words import hashed_words, mix, shingles, utf8
 from panelspark.session import ensure_checkpoint_dir
 
 BAND_RATIO = 1.5
-BROADCAST_ROWS = 1_000_000
 
 
 def differing(total: int, percent: int) -> int:
@@ -67,7 +68,7 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
             break
         if len(found) > high or not k:  # with no difference allowed only equal sets link
             continue
-        seed = np.uint64(band * 0x1000003 + 1)
+        seed = np.array([band * 0x1000003 + 1], dtype=np.uint64)
         spread = mix(found + seed)
         if k <= 2:
             parts = spread % np.uint64(k + 2)
@@ -82,7 +83,7 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
         size = np.bincount(parts, minlength=n)
         rich = size >= 2
         chosen = np.flatnonzero(rich) if rich.sum() > k else np.arange(n)
-        out.append(mix(sums[chosen] + mix(chosen.astype(np.uint64) + seed * np.uint64(0x9E3779B97F4A7C15))))
+        out.append(mix(sums[chosen] + mix(chosen.astype(np.uint64) + mix(seed))))
     return np.concatenate(out) if out else np.empty(0, dtype=np.uint64)
 
 
@@ -172,11 +173,6 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
             .mapInArrow(compare, "hub long, id long, linked boolean, signs array<long>"))
 
 
-def _few(ids: DataFrame) -> DataFrame:
-    """``ids`` marked for broadcast where they are at most ``BROADCAST_ROWS``; the planner joins more by shuffling."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-
-
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
                    percent: int = 90) -> DataFrame:
     """Per row its id, ``n_shingles``, and ``component_id``: the smallest id that links lead to."""
@@ -186,11 +182,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = (sets.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
                .where("n > 1").drop("n"))
     copies = sets.join(classes, "digest").where("id <> first").select("id", F.col("first")).distinct().checkpoint()
-    single = docs.join(_few(copies.select("id")), "id", "left_anti")
+    single = docs.join(few(copies.select("id")), "id", "left_anti")
 
     pairs = _hub_pairs(_signature_rows(single, width, percent)).checkpoint()
     members = pairs.select("id").union(pairs.select("hub")).distinct().checkpoint()
-    texts = single.join(_few(members), "id", "left_semi").checkpoint()
+    texts = stored(single.join(few(members), "id", "left_semi"))
     edges = copies.select(F.col("id").alias("u"), F.col("first").alias("v"))
     while not pairs.isEmpty():
         compared = _compare(pairs, texts, width, percent).checkpoint()
@@ -207,4 +203,4 @@ def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` without those that are similar to a document of smaller id, directly or through others."""
     groups = similar_groups(docs, id_col, text_col, width, percent)
     later = groups.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct().checkpoint()
-    return docs.join(_few(later), id_col, "left_anti").select(*docs.columns)
+    return docs.join(few(later), id_col, "left_anti").select(*docs.columns)

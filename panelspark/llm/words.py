@@ -50,6 +50,13 @@ def _powers_to(n: int) -> np.ndarray:
     return _powers
 
 
+def hashed_runs(raw: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each of the runs that ``raw`` falls into, without gaps."""
+    place = np.arange(len(raw)) - np.repeat(first, lengths)
+    terms = (raw.astype(np.uint64) + np.uint64(1)) * _powers_to(int(lengths.max()))[place]
+    return mix(np.add.reduceat(terms, first))
+
+
 def hashed_words(text: bytes, letters: np.ndarray = VISIBLE) -> Words:
     """The lower-cased words of ``text``: maximal runs of the bytes marked in ``letters``."""
     if not text:
@@ -63,10 +70,7 @@ def hashed_words(text: bytes, letters: np.ndarray = VISIBLE) -> Words:
         return Words(_EMPTY, _EMPTY, _EMPTY)
     lengths = ends - starts
     first = np.cumsum(lengths) - lengths
-    kept = raw[inside[1:-1]].astype(np.uint64) + np.uint64(1)
-    place = np.arange(len(kept)) - np.repeat(first, lengths)
-    terms = kept * _powers_to(int(lengths.max()))[place]
-    return Words(mix(np.add.reduceat(terms, first)), starts, ends)
+    return Words(hashed_runs(raw[inside[1:-1]], first, lengths), starts, ends)
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -14,6 +14,8 @@ of its own; repeated rows are each judged; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,49 +39,62 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
-def _with_repeat_words(df: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words`` from ``words``: those inside a run of eight words that the text holds twice or more.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the optimizer copies the columns around it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _repeat_words(words: Column) -> Column:
+    """How many words lie inside a run of eight that ``words`` holds twice or more.
 
     Runs are compared by 64-bit hashes. Only texts with a repeated run are sorted
     to find where the repeats lie; a repeated run adds the words up to the next one.
     """
-    hashes = df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    runs = hashes.withColumn("runs", F.transform(
-        F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))),
-        lambda _, i: F.xxhash64(F.slice("hashes", i + 1, WINDOW))))
-    ordered = runs.withColumn("ordered", F.when(
-        F.size(F.array_distinct("runs")) < F.size("runs"),
-        F.sort_array(F.transform("runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))))
-    repeats = ordered.withColumn("repeats", F.sort_array(F.transform(
-        F.filter("ordered", lambda x, i: (x["run"] == F.get("ordered", i + 1)["run"])
-                 | ((i > 0) & (x["run"] == F.get("ordered", F.greatest(i - 1, F.lit(0)))["run"]))),
-        lambda x: x["at"])))
-    covered = F.transform("repeats", lambda at, i: F.coalesce(
-        F.least(F.get("repeats", i + 1) - at, F.lit(WINDOW)), F.lit(WINDOW)).cast("long"))
-    return repeats.withColumn("n_repeat_words", F.coalesce(
-        F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0).cast("long")))
+    def runs(hashes: Column) -> Column:
+        whole = F.slice(hashes, 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0)))
+        return F.transform(whole, lambda _, i: F.xxhash64(F.slice(hashes, i + 1, WINDOW)))
+
+    def repeats(ordered: Column) -> Column:
+        again = F.filter(ordered, lambda x, i: (x["run"] == F.get(ordered, i + 1)["run"])
+                         | ((i > 0) & (x["run"] == F.get(ordered, F.greatest(i - 1, F.lit(0)))["run"])))
+        return F.sort_array(F.transform(again, lambda x: x["at"]))
+
+    def covered(places: Column) -> Column:
+        added = F.transform(places, lambda at, i: F.coalesce(F.least(F.get(places, i + 1) - at, F.lit(WINDOW)), F.lit(WINDOW)).cast("long"))
+        return F.aggregate(added, F.lit(0).cast("long"), lambda total, n: total + n)
+
+    def counted(found: Column) -> Column:
+        ordered = F.sort_array(F.transform(found, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
+        return F.when(F.size(F.array_distinct(found)) < F.size(found), _let(ordered, lambda x: _let(repeats(x), covered))).otherwise(F.lit(0).cast("long"))
+
+    return _let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: _let(runs(hashes), counted))
+
+
+def _measures(text: Column) -> Column:
+    """All rule counts of ``text`` and their outcome, as one struct."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+
+    def counts(words: Column) -> Column:
+        return _let(lines, lambda x: F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            (F.char_length(text) - F.char_length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            _repeat_words(words).alias("n_repeat_words"), F.size(x).alias("n_lines")))
+
+    def judged(m: Column) -> Column:
+        base_failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+        failed = (base_failed | (m["n_symbols"] > MAX_SYMBOL_SHARE * m["word_chars"])
+                  | (m["n_dup_lines"] > MAX_DUPLICATE_LINE_SHARE * m["n_lines"]))
+        return F.struct(*[m[c].alias(c) for c in COUNTS], base_failed.alias("base_failed"), failed.alias("failed"))
+
+    return _let(_let(split_words(text), counts), judged)
 
 
 def measured(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
     """``row`` (the document's columns), ``host``, the rule counts, ``base_failed`` and ``failed``."""
-    text = F.col("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    df = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                     F.col(host_col).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    df = _with_repeat_words(df.withColumn("words", split_words(text)).withColumn("lines", lines))
-    df = df.select(
-        "row", "host",
-        F.size("words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        (F.char_length("text") - F.char_length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words", F.size("lines").alias("n_lines"))
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (df.withColumn("base_failed", base_failed)
-            .withColumn("failed", F.col("base_failed")
-                        | (F.col("n_symbols") > MAX_SYMBOL_SHARE * F.col("word_chars"))
-                        | (F.col("n_dup_lines") > MAX_DUPLICATE_LINE_SHARE * F.col("n_lines")))
-            .drop("n_lines"))
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(host_col).alias("host"),
+                       _measures(F.coalesce(F.col(text_col), F.lit(""))).alias("m")).select("row", "host", "m.*")
 
 
 def host_verdicts(scores: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:

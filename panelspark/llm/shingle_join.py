@@ -11,9 +11,11 @@ percentage. For sets of known sizes this bounds by how many shingles they may di
   where a set has more than ``k`` others; linked sets then still share one.
 * **Buckets.** Documents with a common signature are compared with the bucket's
   smallest id only, its hub: never all with all. Documents close to the hub are linked through it.
-* **Next rounds.** Two members of which one is far from the hub can only link if both
+* **Families.** Everything compared with one hub is a family, described by its few differences from
+  the hub. A family of bounded size is settled in one task, which counts the differences that members share.
+* **Larger families.** Two members of which one is far from the hub can only link if both
   differ from the hub in the same shingles. A few of those shingles
-  therefore serve as signatures of the next round, until no bucket has two members.
+  therefore serve as signatures of a next turn, which splits the family up.
 
 Equal sets are one document throughout, so thousands of copies cost one.
 
@@ -27,7 +29,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,9 @@ from panelspark.llm.words import hashed_words, mix, shingles, utf8
 from panelspark.session import ensure_checkpoint_dir
 
 BAND_RATIO = 1.5
+FAMILY_MEMBERS = 5_000
+FAMILY_DIFFERENCES = 4_000_000
+HASTY_TURNS = 12
 
 
 def differing(total: int, percent: int) -> int:
@@ -87,8 +92,8 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, dtype=np.uint64)
 
 
-def telling_differences(hub: np.ndarray, other: np.ndarray, percent: int) -> tuple[bool, np.ndarray]:
-    """Whether the two sets link, and the differences from ``hub`` to look for in other members.
+def differences(hub: np.ndarray, other: np.ndarray, percent: int) -> tuple[bool, np.ndarray, int]:
+    """Whether the two sets link, their differences, and how many of these to look for in other members.
 
     Let ``other`` differ from the hub in ``a`` shingles. A member that links with it, while not
     both are linked to the hub, shares at least ``common`` of these; so of the differences, in an order
@@ -101,7 +106,29 @@ def telling_differences(hub: np.ndarray, other: np.ndarray, percent: int) -> tup
         common = percent * a // (100 + percent) + 1
     else:
         common = max(1, a - differing(len(other) + len(other) * 100 // percent, percent))
-    return linked, np.concatenate((mix(gained), ~lost))[:max(a - common + 1, 0)]
+    return linked, np.concatenate((mix(gained), ~lost)), max(a - common + 1, 0)
+
+
+def family_links(sizes: np.ndarray, near: np.ndarray, owner: np.ndarray, told: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join a family's members into their groups; those ``near`` the hub are one group already.
+
+    ``told`` lists all members' differences from the hub, ``owner`` whose each one is.
+    """
+    _, told = np.unique(told, return_inverse=True)
+    order = np.argsort(told, kind="stable")
+    holders, begins = owner[order], np.searchsorted(told[order], np.arange(told.max() + 2 if len(told) else 1))
+    differ = np.bincount(owner, minlength=len(sizes))
+    bounds = np.searchsorted(owner, np.arange(len(sizes) + 1))
+    group, links = np.where(near, -1, np.arange(len(sizes))), []
+    for x in np.flatnonzero(~near):
+        own = told[bounds[x]:bounds[x + 1]]
+        shared = np.bincount(np.concatenate([holders[begins[t]:begins[t + 1]] for t in own]), minlength=len(sizes))
+        apart = differ[x] + differ - 2 * shared
+        partners = np.flatnonzero((100 + percent) * apart <= (100 - percent) * (sizes[x] + sizes))
+        joined, first = np.unique(group[partners], return_index=True)
+        links += [(int(x), int(y)) for g, y in zip(joined, partners[first]) if g != group[x]]
+        group[np.isin(group, joined)] = joined.min()
+    return links
 
 
 def _set_table(docs: DataFrame, width: int) -> DataFrame:
@@ -130,30 +157,32 @@ def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _hub_pairs(rows: DataFrame) -> DataFrame:
-    """``hub, id``: every member of a bucket with the bucket's smallest id.
+    """``hub, id``: every member of a bucket with the bucket's first one, by ``near`` and id.
 
+    A bucket whose members are all ``near`` (linked through an earlier hub) has nothing left to find.
     Buckets are runs of sorted rows read as a stream, so a bucket of any length takes constant memory.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_sign, last_hub = None, None
+        last_sign, last_hub, last_open = None, 0, False
         for batch in batches:
-            sign, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            sign, near, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
             if not len(sign):
                 continue
             fresh = np.concatenate(([sign[0] != last_sign], sign[1:] != sign[:-1]))
             at = np.maximum.accumulate(np.where(fresh, np.arange(len(sign)), -1))
-            hubs = np.where(at >= 0, ids[at], last_hub if last_hub is not None else 0)
-            last_sign, last_hub = sign[-1], hubs[-1]
-            other = hubs != ids
+            hubs = np.where(at >= 0, ids[at], last_hub)
+            unsettled = np.where(at >= 0, ~near[at], last_open)
+            last_sign, last_hub, last_open = sign[-1], hubs[-1], unsettled[-1]
+            other = (hubs != ids) & unsettled
             yield pa.RecordBatch.from_arrays([pa.array(hubs[other]), pa.array(ids[other])], ["hub", "id"])
 
-    return (rows.repartition("sign").sortWithinPartitions("sign", "id")
+    return (rows.repartition("sign").sortWithinPartitions("sign", "near", "id")
             .mapInArrow(pair, "hub long, id long").distinct())
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``hub, id, linked, signs``: each pair compared, with the next round's signatures of ``id``."""
+    """``hub, id, linked, size, told, n_signs``: each pair compared, with the differences of ``id`` from its hub."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub_text, hub_set = None, None
@@ -162,15 +191,31 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
             for hub, text, other in zip(batch.column(0).to_pylist(), utf8(batch, "hub_text"), utf8(batch, "text")):
                 if text != hub_text:
                     hub_text, hub_set = text, shingles(hashed_words(text).hashes, width)
-                linked, told = telling_differences(hub_set, shingles(hashed_words(other).hashes, width), percent)
-                rows.append((linked, mix(told + mix(np.array([hub], dtype=np.int64).view(np.uint64))).view(np.int64)))
+                found = shingles(hashed_words(other).hashes, width)
+                linked, told, n = differences(hub_set, found, percent)
+                rows.append((linked, len(found), mix(told + mix(np.array([hub], dtype=np.int64).view(np.uint64))).view(np.int64), n))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([r[0] for r in rows], pa.bool_()),
-                 pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["hub", "id", "linked", "signs"])
+                [batch.column(0), batch.column(1), pa.array([r[0] for r in rows], pa.bool_()), pa.array([r[1] for r in rows], pa.int64()),
+                 pa.array([r[2] for r in rows], pa.list_(pa.int64())), pa.array([r[3] for r in rows], pa.int32())],
+                ["hub", "id", "linked", "size", "told", "n_signs"])
 
     hubs = texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
     return (pairs.join(texts, "id").join(hubs, "hub").select("hub", "id", "hub_text", "text")
-            .mapInArrow(compare, "hub long, id long, linked boolean, signs array<long>"))
+            .mapInArrow(compare, "hub long, id long, linked boolean, size long, told array<long>, n_signs int"))
+
+
+def _settled(families: DataFrame, percent: int) -> DataFrame:
+    """``u, v``: the links inside whole families."""
+
+    def settle(family: pa.Table) -> pa.Table:
+        family = family.combine_chunks()
+        ids, near, sizes = (family.column(c).to_numpy() for c in ("id", "linked", "size"))
+        told = family.column("told").combine_chunks()
+        owner = np.repeat(np.arange(len(ids)), told.value_lengths().to_numpy(zero_copy_only=False))
+        links = np.array(family_links(sizes, near, owner, told.flatten().to_numpy(), percent), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"u": ids[links[:, 0]], "v": ids[links[:, 1]]})
+
+    return families.groupBy("hub").applyInArrow(settle, "u long, v long")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
@@ -184,14 +229,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = sets.join(classes, "digest").where("id <> first").select("id", F.col("first")).distinct().checkpoint()
     single = docs.join(few(copies.select("id")), "id", "left_anti")
 
-    pairs = _hub_pairs(_signature_rows(single, width, percent)).checkpoint()
+    pairs = _hub_pairs(_signature_rows(single, width, percent).select("sign", F.lit(False).alias("near"), "id")).checkpoint()
     members = pairs.select("id").union(pairs.select("hub")).distinct().checkpoint()
     texts = stored(single.join(few(members), "id", "left_semi"))
     edges = copies.select(F.col("id").alias("u"), F.col("first").alias("v"))
-    while not pairs.isEmpty():
-        compared = _compare(pairs, texts, width, percent).checkpoint()
+    for turn in count():
+        if pairs.isEmpty():
+            break
+        compared = stored(_compare(pairs, texts, width, percent))
         edges = edges.unionByName(compared.where("linked").select(F.col("id").alias("u"), F.col("hub").alias("v")))
-        pairs = _hub_pairs(compared.select(F.explode("signs").alias("sign"), "id")).checkpoint()
+        families = (compared.groupBy("hub").agg(F.count(F.lit(1)).alias("members"), F.sum(F.size("told")).alias("told"),
+                                                F.bool_and("linked").alias("done")).where("members > 1 and not done"))
+        small = (F.col("members") <= FAMILY_MEMBERS) & (F.col("told") <= FAMILY_DIFFERENCES)
+        edges = edges.unionByName(stored(_settled(compared.join(families.where(small).select("hub"), "hub", "left_semi"), percent)))
+        large = compared.join(families.where(~small).select("hub"), "hub", "left_semi")
+        # later turns take the smallest id as hub, which cannot become one again: there are finitely many
+        near = F.col("linked") if turn < HASTY_TURNS else F.lit(False)
+        signs = large.select(F.explode(F.slice("told", 1, F.col("n_signs"))).alias("sign"), near.alias("near"), "id").distinct()
+        pairs = _hub_pairs(signs).checkpoint()
 
     groups = components(edges)
     return (sets.join(groups, "id", "left")

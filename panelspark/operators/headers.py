@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-YEAR_PATTERN = r"^[0-9]{4}$"
+YEAR_PATTERN = r"^[0-9]{4}\z"
 
 NO_HEADER = "no_header"
 NOT_A_YEAR = "not_a_year"

@@ -21,9 +21,6 @@ from panelspark.plans.panel import PanelBuild
 from panelspark.session import job_dir
 from panelspark.sources.tables import load_tables, read_table
 
-SLICE = slices.SLICE
-
-
 def _build(spark: SparkSession, tables_dir: str) -> PanelBuild:
     return PanelBuild(load_tables(spark, tables_dir))
 
@@ -41,16 +38,20 @@ def tidy_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     build = _build(spark, tables_dir)
     path = job_dir(spark, tables_dir, "tidy_panel")
-    storage.replace_groups(build.panel, path, ["export_id"], ["year"])
+    exports = build.tables.export_files.select("export_id")
+    storage.replace_groups(build.panel, path, exports, ["year"])
     storage.replace_groups(headers.rejected_exports(build.parsed_headers),
-                           job_dir(spark, tables_dir, "rejected_exports"), ["export_id"], ["stat_id"])
-    stored = spark.read.parquet(path)
-    return stored.select(*[F.col(c).cast(t) for c, t in _PANEL_TYPES])
+                           job_dir(spark, tables_dir, "rejected_exports"), exports, ["stat_id"])
+    return _read_table(spark, path, PANEL_SCHEMA)
+
+
+PANEL_SCHEMA = ("export_id bigint, stat_id bigint, line_no int, col_pos int, region string, code string, year int, "
+                "category string, value double")
 
 
-_PANEL_TYPES = [("export_id", "bigint"), ("stat_id", "bigint"), ("line_no", "int"),
-                ("col_pos", "int"), ("region", "string"), ("code", "string"), ("year", "int"),
-                ("category", "string"), ("value", "double")]
+def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table with its columns in the declared order."""
+    return storage.read_stored(spark, path, schema).select(*[c.split()[0] for c in schema.split(", ")])
 
 
 def rejected_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,18 +165,16 @@ def rate_shares(spark: SparkSession, tables_dir: str, category: str | None = Non
 
 
 def ranking_all_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ranked tables of every slice, stored partitioned by year (slices replaced as a whole)."""
-    ranked = slices.ranked_slices(_build(spark, tables_dir).panel)
+    """Ranked tables of every slice, stored partitioned by year (exports replaced as a whole)."""
+    build = _build(spark, tables_dir)
     path = job_dir(spark, tables_dir, "ranking_all_slices")
-    storage.replace_groups(ranked, path, SLICE, ["year"])
+    storage.replace_groups(slices.ranked_slices(build.panel), path, build.tables.export_files.select("export_id"), ["year"])
     return _read_ranking(spark, path)
 
 
 def _read_ranking(spark: SparkSession, path: str) -> DataFrame:
-    types = [("export_id", "bigint"), ("year", "int"), ("category", "string"), ("line_no", "int"),
-             ("region", "string"), ("code", "string"), ("value", "double"), ("bar", "double"),
-             ("position", "int")]
-    return spark.read.parquet(path).select(*[F.col(c).cast(t) for c, t in types])
+    return _read_table(spark, path, "export_id bigint, year int, category string, line_no int, region string, code string, "
+                                    "value double, bar double, position int")
 
 
 def heatmap_all_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,13 +264,11 @@ def boundary_layer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the feature layer keyed by code and the quarantined features; return the layer."""
     features = read_table(spark, tables_dir, "boundary_features")
     layer_path = job_dir(spark, tables_dir, "boundary_layer")
-    storage.replace_groups(boundaries.boundary_layer(features), layer_path, ["feature_id"], ["set_id"])
-    storage.replace_groups(boundaries.boundary_quarantine(features),
-                           job_dir(spark, tables_dir, "boundary_quarantine"), ["feature_id"], ["set_id"])
-    stored = spark.read.parquet(layer_path)
-    types = [("feature_id", "bigint"), ("set_id", "bigint"), ("code", "string"),
-             ("region_name", "string"), ("geometry_type", "string"), ("coordinates", "string")]
-    return stored.select(*[F.col(c).cast(t) for c, t in types])
+    ids = features.select("feature_id")
+    storage.replace_groups(boundaries.boundary_layer(features), layer_path, ids, ["set_id"])
+    storage.replace_groups(boundaries.boundary_quarantine(features), job_dir(spark, tables_dir, "boundary_quarantine"), ids, ["set_id"])
+    return _read_table(spark, layer_path, "feature_id bigint, set_id bigint, code string, region_name string, "
+                                          "geometry_type string, coordinates string")
 
 
 def boundary_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,16 +294,16 @@ def merged_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def panel_revision_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every export into the stored merged panel and return its content."""
-    candidates = revisions.merge_candidates(_build(spark, tables_dir).dated_panel)
+    build = _build(spark, tables_dir)
     path = job_dir(spark, tables_dir, "merged_panel")
-    storage.upsert_resolved(candidates, path, ["stat_id", "year"], revisions.merge_current)
+    storage.upsert_resolved(revisions.merge_candidates(build.dated_panel), path, ["stat_id", "year"], revisions.merge_current,
+                            replaced=build.tables.export_files.select("export_id"))
     return read_merged(spark, path)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    types = [("stat_id", "bigint"), ("region", "string"), ("code", "string"), ("year", "int"),
-             ("category", "string"), ("value", "double"), ("export_id", "bigint")]
-    return spark.read.parquet(path).select(*[F.col(c).cast(t) for c, t in types])
+    return _read_table(spark, path, "stat_id bigint, region string, code string, year int, category string, value double, "
+                                    "export_id bigint")
 
 
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

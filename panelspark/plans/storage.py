@@ -3,73 +3,78 @@
 Updates rewrite only the partitions they touch, using Spark's dynamic partition
 overwrite. The rows to write are first checkpointed (to the session's
 checkpoint folder), because they are partly read from the folder being
-overwritten.
+overwritten. A partition that loses its last row gets a file without rows, since
+an overwrite leaves partitions alone that it has nothing for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql.types import StructType
 
 from panelspark.session import ensure_checkpoint_dir
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None when nothing has been written there yet."""
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path`` with its declared schema; no rows when nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    ensure_checkpoint_dir(rows.sparkSession)
+def _overwrite_partitions(rows: DataFrame, stale: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``rows``; partitions listed in ``stale`` that get none are emptied."""
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
     frozen = rows.checkpoint(eager=True)
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    emptied = stale.join(frozen.select(*partition_by).distinct(), list(partition_by), "left_anti").collect()
+    (frozen.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    nothing = spark.createDataFrame([], StructType([f for f in frozen.schema if f.name not in partition_by]))
+    for partition in emptied:
+        folder = "/".join(f"{name}={partition[name]}" for name in partition_by)
+        nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
-def replace_groups(new_rows: DataFrame, path: str, group_cols: Sequence[str],
-                   partition_by: Sequence[str]) -> None:
-    """Store ``new_rows`` so that they replace every stored row of the same groups.
+def replace_groups(new_rows: DataFrame, path: str, groups: DataFrame, partition_by: Sequence[str]) -> None:
+    """Store ``new_rows`` in place of every stored row of ``groups``.
 
-    A group (for instance one export, or one slice) present in ``new_rows``
-    loses all its previously stored rows; other groups keep theirs. Rerunning
-    the same update leaves the table unchanged, never duplicated.
+    ``groups`` lists the keys (for instance export ids) that the update is about,
+    also those that now have no rows. Other groups keep theirs. Rerunning
+    the same update leaves the table unchanged, never duplicated. Partition columns are whole numbers.
     """
-    spark = new_rows.sparkSession
-    stored = read_stored(spark, path)
-    if stored is None:
-        new_rows.write.partitionBy(*partition_by).parquet(path)
-        return
-    columns = stored.columns
-    incoming = new_rows.select(*group_cols).distinct()
-    stale = stored.join(incoming, list(group_cols), "left_semi").select(*partition_by)
-    touched = new_rows.select(*partition_by).unionByName(stale).distinct()
-    kept = (stored.join(touched, list(partition_by), "left_semi")
-            .join(incoming, list(group_cols), "left_anti"))
-    _overwrite_partitions(kept.unionByName(new_rows.select(*columns)), path, partition_by)
+    groups, keys, by = groups.distinct(), groups.columns, list(partition_by)
+    stored = read_stored(new_rows.sparkSession, path, new_rows.schema)
+    stale = stored.join(groups, keys, "left_semi").select(*by).distinct()
+    touched = new_rows.select(*by).unionByName(stale).distinct()
+    kept = stored.join(touched, by, "left_semi").join(groups, keys, "left_anti")
+    _overwrite_partitions(kept.select(*new_rows.columns).unionByName(new_rows), stale, path, by)
 
 
-def upsert_resolved(candidates: DataFrame, path: str, partition_by: Sequence[str], resolve) -> None:
+def upsert_resolved(candidates: DataFrame, path: str, partition_by: Sequence[str],
+                    resolve: Callable[[DataFrame], DataFrame], replaced: DataFrame | None = None) -> None:
     """Merge ``candidates`` into the table at ``path`` with ``resolve`` (rows -> winning rows).
 
     Only partitions that receive candidates are read back, resolved together
     with the candidates, and rewritten. ``resolve`` must be idempotent and
     order-free, like a maximum, so replaying an update changes nothing.
+    ``replaced`` lists keys whose stored rows give way to the candidates whatever they hold.
     """
-    spark = candidates.sparkSession
-    stored = read_stored(spark, path)
-    if stored is None:
-        resolve(candidates).write.partitionBy(*partition_by).parquet(path)
-        return
-    columns = stored.columns
-    touched = candidates.select(*partition_by).distinct()
-    base = stored.join(touched, list(partition_by), "left_semi")
-    merged = resolve(base.unionByName(candidates.select(*columns)))
-    _overwrite_partitions(merged.select(*columns), path, partition_by)
-
-
+    by = list(partition_by)
+    stored = read_stored(candidates.sparkSession, path, candidates.schema)
+    touched = candidates.select(*by)
+    stale = stored.select(*by).limit(0)
+    if replaced is not None:
+        stale = stored.join(replaced, replaced.columns, "left_semi").select(*by).distinct()
+        touched = touched.unionByName(stale)
+    base = stored.join(touched.distinct(), by, "left_semi")
+    if replaced is not None:
+        base = base.join(replaced, replaced.columns, "left_anti")
+    merged = resolve(base.select(*candidates.columns).unionByName(candidates))
+    _overwrite_partitions(merged.select(*candidates.columns), stale, path, by)

@@ -6,11 +6,13 @@ import math
 import re
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelspark.functions.numbers import NUMBER_PATTERN, parse_number
+from panelspark.functions.numbers import parse_number
+from panelspark.operators.headers import YEAR_PATTERN
 from panelspark.functions.text import with_decimal_text, with_percent_label
 
 # Cell texts as exports write them, placeholders and oddities included (made up).
@@ -24,8 +26,15 @@ def python_number(cell):
     return float(cell.strip())
 
 
-def test_pattern_constant_is_the_plain_number_rule():
-    assert NUMBER_PATTERN == r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+@pytest.mark.parametrize("ending", ["\u0085", "\u2028", "\u2029", "\u00a0"])
+def test_line_ends_beyond_ascii_make_no_number(spark, ending):
+    cells = spark.createDataFrame([("12" + ending,), ("12\n",)], "cell string")
+    assert [r[0] for r in cells.select(parse_number(F.col("cell"))).collect()] == [None, 12.0]
+
+
+def test_a_year_header_ends_with_its_digits(spark):
+    texts = spark.createDataFrame([("2020",), ("2020\n",), ("2020\u2028",)], "t string")
+    assert [r[0] for r in texts.select(F.col("t").rlike(YEAR_PATTERN)).collect()] == [True, False, False]
 
 
 def test_parse_number_matches_python(spark):

@@ -16,16 +16,31 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, MERGED_SCHEMA)
 
 
-def test_replace_groups_keeps_other_groups_and_never_duplicates(spark):
+def test_replaced_groups_lose_all_their_rows(spark):
     path = tempfile.mkdtemp(prefix="panelspark-store-") + "/t"
-    first = spark.createDataFrame([(1, 2020, 1.0), (1, 2021, 2.0), (2, 2020, 3.0)], "export_id long, year int, v double")
-    storage.replace_groups(first, path, ["export_id"], ["year"])
-    again = spark.createDataFrame([(1, 2020, 9.0)], "export_id long, year int, v double")
-    storage.replace_groups(again, path, ["export_id"], ["year"])
-    storage.replace_groups(again, path, ["export_id"], ["year"])
-    got = sorted((r.export_id, r.year, r.v) for r in spark.read.parquet(path).collect())
-    assert got == [(1, 2020, 9.0), (2, 2020, 3.0)] or got == [(1, 2020, 9.0), (1, 2021, 2.0), (2, 2020, 3.0)]
-    assert (2, 2020, 3.0) in got and (1, 2020, 1.0) not in got
+    schema = "export_id long, year int, v double"
+
+    def update(rows, *exports):
+        ids = spark.createDataFrame([(e,) for e in exports], "export_id long")
+        storage.replace_groups(spark.createDataFrame(rows, schema), path, ids, ["year"])
+        return sorted(tuple(r) for r in storage.read_stored(spark, path, schema).select("export_id", "year", "v").collect())
+
+    assert update([], 1) == []
+    assert update([(1, 2020, 1.0), (1, 2021, 2.0), (2, 2020, 3.0)], 1, 2) == [(1, 2020, 1.0), (1, 2021, 2.0), (2, 2020, 3.0)]
+    for _ in range(2):  # export 1 loses a year, which leaves that partition empty
+        assert update([(1, 2020, 9.0)], 1) == [(1, 2020, 9.0), (2, 2020, 3.0)]
+    assert update([], 1) == [(2, 2020, 3.0)]
+    assert update([], 2) == []
+    assert update([(1, 2021, 4.0)], 1, 2) == [(1, 2021, 4.0)]
+
+
+def test_a_reloaded_export_may_lower_its_figures(spark):
+    path = tempfile.mkdtemp(prefix="panelspark-merge-") + "/m"
+    ids = spark.createDataFrame([(20,)], "export_id long")
+    for value in (5.0, 3.0):
+        rows = _rows(spark, [(5, "가", 2020, "c", "11", value, 20, dt.datetime(2024, 1, 1))])
+        storage.upsert_resolved(rows, path, ["stat_id", "year"], revisions.merge_current, replaced=ids)
+        assert [r.value for r in spark.read.parquet(path).collect()] == [value]
 
 
 def test_upsert_later_download_wins_and_older_changes_nothing(spark):

@@ -310,6 +310,28 @@ def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.revision_changes(revisions.merge_candidates(_build(spark, tables_dir).dated_panel))
 
 
+def stale_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports none of whose figures are current, so they can be archived."""
+    build = _build(spark, tables_dir)
+    stale = revisions.stale_exports(revisions.merge_candidates(build.dated_panel))
+    return (build.tables.export_files.join(stale, "export_id")
+            .select("export_id", "stat_id", "file_name", "downloaded_at", "n_figures", "replaced_by"))
+
+
+def region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every region's current figures with the export each comes from, stored sorted by region.
+
+    Files hold ranges of regions, so a filter on one region skips nearly all of them.
+    """
+    tables = load_tables(spark, tables_dir)
+    files = tables.export_files.select("export_id", "file_name", "downloaded_at")
+    rows = (merged_panel(spark, tables_dir).join(files, "export_id").join(tables.stat_tables.select("stat_id", "title"), "stat_id")
+            .select("region", "code", "stat_id", "title", "category", "year", "value", "export_id", "file_name", "downloaded_at"))
+    path = job_dir(spark, tables_dir, "region_history")
+    rows.repartitionByRange("region").sortWithinPartitions("region", "stat_id", "category", "year").write.mode("overwrite").parquet(path)
+    return storage.read_stored(spark, path, rows.schema)
+
+
 def _merged_params(merged: DataFrame, stat_id, year, category):
     if stat_id is None:
         stat_id = views.busiest_stat(merged)

@@ -56,3 +56,11 @@ def test_upsert_later_download_wins_and_older_changes_nothing(spark):
     storage.upsert_resolved(later, path, ["stat_id", "year"], revisions.merge_current)
     got = sorted((r.region, r.value, r.export_id) for r in spark.read.parquet(path).collect())
     assert got == [("가", 3.0, 30), ("나", 4.0, 20)]
+
+
+def test_stale_exports_have_figures_but_win_none(spark):
+    t = dt.datetime
+    rows = _rows(spark, [(5, "가", 2020, "c", "11", 1.0, 10, t(2023, 1, 1)), (5, "나", 2020, "c", "12", 1.0, 10, t(2023, 1, 1)),
+                         (5, "가", 2020, "c", "11", 1.0, 20, t(2024, 1, 1)), (5, "나", 2020, "c", "12", 2.0, 30, t(2025, 1, 1)),
+                         (5, "나", 2020, "c", "12", 2.0, 20, t(2024, 1, 1))])
+    assert [tuple(r) for r in revisions.stale_exports(rows).collect()] == [(10, 2, [20, 30])]

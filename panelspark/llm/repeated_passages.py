@@ -55,7 +55,7 @@ def chunks(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = cuts(raw) if text else np.empty(0, dtype=np.int64)
     starts = np.concatenate(([0], ends[:-1])).astype(np.int64)[:len(ends)]
     sizes = ends - starts
-    digests = hashed_runs(raw, starts, sizes).view(np.int64) if text else ends.astype(np.int64)
+    digests = hashed_runs(raw, starts, ends).view(np.int64) if text else ends.astype(np.int64)
     told = sizes >= LEAST_CHUNK
     return digests[told], starts[told], sizes[told]
 

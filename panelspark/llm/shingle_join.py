@@ -84,7 +84,7 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
         n = k + 3 + k // 12
         parts = (spread % np.uint64(n)).astype(np.int64)
         sums = np.zeros(n, dtype=np.uint64)
-        np.add.at(sums, parts, mix(spread))
+        np.add.at(sums, parts, spread)
         size = np.bincount(parts, minlength=n)
         rich = size >= 2
         chosen = np.flatnonzero(rich) if rich.sum() > k else np.arange(n)

@@ -24,8 +24,10 @@ ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _EMPTY = np.empty(0, dtype=np.uint64)
-_powers = np.cumprod(np.full(64, _BASE))
+_KEPT = 1 << 17
+_powers = {base: np.cumprod(np.full(_KEPT, base)) for base in (_BASE, _INVERSE)}
 
 
 class Words(NamedTuple):
@@ -41,36 +43,33 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_to(n: int) -> np.ndarray:
-    global _powers
-    if n > len(_powers):
-        if n > 1 << 16:  # one giant word: not worth keeping
-            return np.cumprod(np.full(n, _BASE))
-        _powers = np.cumprod(np.full(1 << 16, _BASE))
-    return _powers
+def _powers_to(base: np.uint64, n: int) -> np.ndarray:
+    return _powers[base][:n] if n <= _KEPT else np.cumprod(np.full(n, base))
 
 
-def hashed_runs(raw: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A hash of each of the runs that ``raw`` falls into, without gaps."""
-    place = np.arange(len(raw)) - np.repeat(first, lengths)
-    terms = (raw.astype(np.uint64) + np.uint64(1)) * _powers_to(int(lengths.max()))[place]
-    return mix(np.add.reduceat(terms, first))
+def hashed_runs(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each run, wherever in ``raw`` it stands.
+
+    A running total of bytes times powers of an odd base gives every run's total as one
+    difference; the inverse power of its start then takes its place out of it.
+    """
+    totals = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum((raw + np.uint64(1)) * _powers_to(_BASE, len(raw)), out=totals[1:])
+    return mix((totals[ends] - totals[starts]) * _powers_to(_INVERSE, len(raw))[starts])
 
 
 def hashed_words(text: bytes, letters: np.ndarray = VISIBLE) -> Words:
     """The lower-cased words of ``text``: maximal runs of the bytes marked in ``letters``."""
     if not text:
         return Words(_EMPTY, _EMPTY, _EMPTY)
-    raw = LOWER[np.frombuffer(text, dtype=np.uint8)]
+    raw = np.frombuffer(text.translate(LOWER.tobytes()), dtype=np.uint8)
     inside = np.zeros(len(raw) + 2, dtype=bool)
     inside[1:-1] = letters[raw]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return Words(_EMPTY, _EMPTY, _EMPTY)
-    lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    return Words(hashed_runs(raw[inside[1:-1]], first, lengths), starts, ends)
+    return Words(hashed_runs(raw, starts, ends), starts, ends)
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -86,7 +85,10 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     """The sorted distinct runs of ``width`` words; a shorter text is one run, an empty one has none."""
-    return np.unique(windows(hashes, min(width, len(hashes)))) if len(hashes) else _EMPTY
+    if not len(hashes):
+        return _EMPTY
+    found = np.sort(windows(hashes, min(width, len(hashes))))
+    return found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
 def utf8(batch: pa.RecordBatch, name: str) -> list[bytes]:

@@ -7,8 +7,8 @@ percentage. For sets of known sizes this bounds by how many shingles they may di
   differing shingles, the shingle domain is split into more than ``k`` parts, so two
   linked sets agree on at least one whole part, and that part's content is
   their common signature. For small ``k`` all parts but ``k`` of them are taken
-  together, in every combination. Parts with few shingles are left out
-  where a set has more than ``k`` others; linked sets then still share one.
+  together, in every combination; where many may differ, two parts of each group of three are. Parts with few shingles are left out
+  where a set has more others than it may have differences; linked sets then still share one.
 * **Buckets.** Documents with a common signature are compared with the bucket's
   smallest id only, its hub: never all with all. Documents close to the hub are linked through it.
 * **Families.** Everything compared with one hub is a family, described by its few differences from
@@ -65,6 +65,24 @@ def bands(percent: int) -> list[tuple[int, int, int]]:
     return out
 
 
+def _pair_signatures(spread: np.ndarray, k: int, own: int, seed: np.ndarray) -> np.ndarray:
+    """Signatures for sets that may differ in so many shingles that single parts would hold too few to tell texts apart.
+
+    Of more than ``k / 2`` groups of three parts, one has at most one difference, so two of its parts agree.
+    Pairs of parts with fewer than two shingles are left out if the set's ``own`` differences can't then hide the rest:
+    that takes two in a group without such pairs, and one in a group with some.
+    """
+    n = k // 2 + 2 + k // 12
+    parts = (spread % np.uint64(3 * n)).astype(np.int64)
+    sums = np.zeros(3 * n, dtype=np.uint64)
+    np.add.at(sums, parts, spread)
+    sums, size = sums.reshape(n, 3), np.bincount(parts, minlength=3 * n).reshape(n, 3)
+    left_out = np.arange(3 * n, dtype=np.uint64).reshape(n, 3)
+    signs = mix(sums[:, [1, 2, 0]] + mix(sums[:, [2, 0, 1]] + mix(left_out + mix(seed))))
+    rich = size.sum(axis=1, keepdims=True) - size >= 2
+    return signs[rich] if rich.all(axis=1).sum() + rich.any(axis=1).sum() > own else signs.ravel()
+
+
 def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     """The signatures of one set; two different linked sets have one in common."""
     out = []
@@ -81,13 +99,17 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
             out.append(np.array([hash((band, pair, sums[pair[0]], sums[pair[1]])) & (1 << 64) - 1
                                  for pair in combinations(range(k + 2), 2)], dtype=np.uint64))
             continue
+        own = min(k, differing(len(found) + len(found) * 100 // percent, percent))  # from any set it links with
+        if low < 4 * k:
+            out.append(_pair_signatures(spread, k, own, seed))
+            continue
         n = k + 3 + k // 12
         parts = (spread % np.uint64(n)).astype(np.int64)
         sums = np.zeros(n, dtype=np.uint64)
         np.add.at(sums, parts, spread)
         size = np.bincount(parts, minlength=n)
         rich = size >= 2
-        chosen = np.flatnonzero(rich) if rich.sum() > k else np.arange(n)
+        chosen = np.flatnonzero(rich) if rich.sum() > own else np.arange(n)
         out.append(mix(sums[chosen] + mix(chosen.astype(np.uint64) + mix(seed))))
     return np.concatenate(out) if out else np.empty(0, dtype=np.uint64)
 

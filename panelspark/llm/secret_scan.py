@@ -35,11 +35,16 @@ class Rule(NamedTuple):
     least: int
 
 
+# A key goes from BEGIN to END whatever lies between, but not past the next BEGIN. Where END is missing, it goes on through
+# header lines ("Proc-Type: ...") and base64; its line breaks may be escaped, as in JSON and source code.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+               r"(?:(?:[^-]++|-(?!----(?:BEGIN |END [A-Z ]*PRIVATE KEY-----)))*+-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:(?:\s*\n|(?:\\+[rn])+)[A-Za-z][A-Za-z0-9-]*:[^\r\n\\]*)*[A-Za-z0-9+/=\s\\]*)")
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]+", 0, 32),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", 0, 27),
+    Rule("private_key", PRIVATE_KEY, 0, 27),
     Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),

@@ -1,18 +1,20 @@
 """A hierarchical Pitman-Yor language model, trained and applied as Spark jobs.
 
-A word's context is the last function word before it, of the few most frequent
-words of the training texts. Every context is a restaurant whose customers are the words seen in it; all
-share one parent restaurant, whose customers are the tables of the contexts; below it lies a uniform
-distribution over the vocabulary and one unknown word.
+A word's context is the word before it. Every context is a restaurant whose customers are the words
+that follow it; all share one parent restaurant, whose customers are the tables of the contexts; below
+it lies a uniform distribution over the vocabulary and one unknown word.
 
-Who sits where is sampled by Gibbs: all customers of a word are seated anew, given the
-rest. Given the restaurants' totals, words don't depend on each other, so a sweep runs
-over any number of words in parallel; the totals (a few numbers) are summed up
-between sweeps. The first customers of a word are seated singly, later ones in groups of up to a
-sixteenth of those before them. Predictive probabilities are averaged over the last sweeps.
+Who sits where is sampled by Gibbs. Given the contexts' tables and the words' parent probabilities, pairs of
+neighbouring words don't depend on each other, so a sweep draws the tables of any number of pairs in parallel and then
+sums them up per context and per word. The first customers of a pair are seated singly, later ones in
+groups of up to a sixteenth of those before them.
 
-Texts are scored with the commonest words at hand in every task (a table of fixed size); all other
-words are looked up by a join.
+Most pairs occur once and always have one table. They are only counted, per context and per word; what a
+training text holds and no table names is known to have occurred once. Only those that a held-out text
+holds too are kept by name. The same goes for words.
+
+Texts are scored with the commonest words and pairs at hand in every task (tables of fixed size); all others are looked
+up by joins.
 
 Defined cases: null and empty texts are one end token; a text belongs to the training or the held-out part by its id, a null
 id trains; an empty table gives an empty result.
@@ -30,52 +32,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.stored import stored
-from panelspark.llm.words import hashed_words, utf8
+from panelspark.llm.words import hashed_words, utf8, windows
 
-CONTEXTS = 8
 DISCOUNT, STRENGTH = 0.75, 1.0
-OUTER_SWEEPS, BURN_IN, SAMPLES = 3, 2, 4
-HEAD_WORDS = 1 << 19
-FLUSH_TOKENS = 4_000_000
-SHIFT = 5  # a token is its word's hash above, its context in the lowest bits
+BURN_IN, SAMPLES = 5, 4
+HEAD_WORDS, HEAD_PAIRS = 1 << 20, 1 << 23
+BROADCAST_WORDS = 1 << 21
+FLUSH_TOKENS = 2_000_000
 END = 1
-
-
-class Totals(NamedTuple):
-    """What a sweep knows of the restaurants: customers and tables of each context and of the parent."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_customers: float
-    parent_tables: float
-    vocabulary: int
-
-    def backoff(self) -> np.ndarray:
-        """The weight of the parent in each context."""
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
-
-    def parent_new(self) -> float:
-        """The weight of a new parent table for one given word."""
-        return (STRENGTH + DISCOUNT * self.parent_tables) / (self.vocabulary + 1)
+RARE = ["n", "word", "context", "pair", "count", "p", "customers", "backoff", "own"]
 
 
 def word_ids(text: bytes) -> np.ndarray:
     """The words of ``text``, then one end."""
-    return np.append(hashed_words(text).hashes >> np.uint64(SHIFT), np.uint64(END)).astype(np.int64)
+    return np.append(hashed_words(text).hashes, np.uint64(END)).view(np.int64)
+
 
+def before(words: np.ndarray) -> np.ndarray:
+    """The word before each; a text follows the end of another."""
+    return np.concatenate(([END], words[:-1]))
 
-def contexts(words: np.ndarray, function_words: np.ndarray) -> np.ndarray:
-    """For each word the number of the last function word before it, from 1; 0 where there is none."""
-    if not len(function_words):
-        return np.zeros(len(words), dtype=np.int64)
-    at = np.minimum(np.searchsorted(function_words, words), len(function_words) - 1)
-    number = np.where(function_words[at] == words, at + 1, 0)
-    last = np.maximum.accumulate(np.where(number > 0, np.arange(len(words)), -1))
-    return np.concatenate(([0], np.where(last >= 0, number[last], 0)[:-1]))
+
+def pair_ids(words: np.ndarray) -> np.ndarray:
+    """A hash of each word and the one before it."""
+    return windows(np.concatenate(([END], words)).view(np.uint64), 2).view(np.int64)
 
 
 def seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables taken by each word's customers, where a new table weighs ``new``."""
+    """Tables taken by each dish's customers, where a new table weighs ``new``."""
     tables = np.ones(len(customers))
     left, seated = np.flatnonzero(customers > 1), 1
     while len(left):
@@ -87,196 +71,278 @@ def seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> np
     return tables
 
 
-def sample(words: np.ndarray, context: np.ndarray, customers: np.ndarray, totals: Totals, seed: int):
-    """Gibbs sweeps over the seatings of whole words.
+def _counted(texts: DataFrame) -> DataFrame:
+    """Pairs of neighbouring words: ``context, word, n`` (in training texts) and whether a held-out text has it."""
 
-    ``words`` numbers the words from 0. Returns the last tables per (word, context) and per
-    word with its parent customers, and the averaged probabilities: of each word in the parent, and of each pair.
-    """
-    rng = np.random.default_rng(seed)
-    n = int(words.max()) + 1
-    served = np.bincount(words, minlength=n)  # parent customers: at first one table per context
-    parent_tables = np.ones(n)
-    parent_p, pair_p = np.zeros(n), np.zeros(len(words))
-    size = STRENGTH + totals.customers[context]
-    for sweep in range(BURN_IN + SAMPLES):
-        p = (served - DISCOUNT * parent_tables + totals.parent_new()) / (STRENGTH + totals.parent_customers)
-        new = (STRENGTH + DISCOUNT * totals.tables[context]) * p[words]
-        tables = seat(customers, new, rng)
-        served = np.bincount(words, weights=tables, minlength=n).astype(np.int64)
-        parent_tables = seat(served, np.full(n, totals.parent_new()), rng)
-        if sweep >= BURN_IN:
-            p = (served - DISCOUNT * parent_tables + totals.parent_new()) / (STRENGTH + totals.parent_customers)
-            parent_p += p / SAMPLES
-            pair_p += (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * totals.tables[context]) * p[words]) / size / SAMPLES
-    return tables, served, parent_tables, parent_p, pair_p
-
-
-def _counted(texts: DataFrame, function_words: np.ndarray, least_share: float) -> DataFrame:
-    """``token, n`` summed per few million tokens; only those that make up ``least_share`` of them."""
-
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-        tokens, n = np.unique(np.concatenate(held), return_counts=True)
-        often = n >= least_share * n.sum()
-        return pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(n[often].astype(np.int64))], ["token", "n"])
+    def summed(texts: list[np.ndarray], held_out: list[bool]) -> pa.RecordBatch:
+        words = np.concatenate(texts)
+        pairs = pair_ids(words)
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        starts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
+        held = np.add.reduceat(np.repeat(held_out, [len(t) for t in texts])[order].astype(np.int64), starts)
+        first = order[starts]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (before(words)[first], words[first], np.diff(starts, append=len(pairs)) - held, held > 0)],
+            ["context", "word", "n", "held"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        words, held, size = [], [], 0
         for batch in batches:
-            for text in utf8(batch, "text"):
-                words = word_ids(text)
-                held.append((words << SHIFT) | contexts(words, function_words))
-                size += len(words)
+            for text, out in zip(utf8(batch, "text"), batch.column(0).to_pylist()):
+                words.append(word_ids(text))
+                held.append(out)
+                size += len(words[-1])
                 if size >= FLUSH_TOKENS:
-                    yield summed(held)
-                    held, size = [], 0
-        if held:
-            yield summed(held)
+                    yield summed(words, held)
+                    words, held, size = [], [], 0
+        if words:
+            yield summed(words, held)
 
-    counted = texts.select("text").mapInArrow(count, "token long, n long")
-    return counted.groupBy("token").agg(F.sum("n").alias("n"))
+    counted = texts.select("held_out", "text").mapInArrow(count, "context long, word long, n long, held boolean")
+    return counted.groupBy("context", "word").agg(F.sum("n").alias("n"), F.max("held").alias("held"))
 
 
-def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word number, context and customers of the packed ``pairs`` of a batch of words."""
-    pairs = batch.column(batch.schema.get_field_index("pairs"))
-    words = np.repeat(np.arange(batch.num_rows), np.diff(pairs.offsets.to_numpy()))
-    packed = pairs.flatten().to_numpy(zero_copy_only=False)
-    return words, packed & ((1 << SHIFT) - 1), packed >> SHIFT
+def _split(counted: DataFrame) -> DataFrame:
+    """The pairs to keep by name, and (``context`` null) sums per word over all pairs.
 
+    ``served`` and ``tables`` count the pairs not kept that have the word as their second and as their first.
+    """
 
-def _sweep(words: DataFrame, totals: Totals) -> Totals:
-    """Seat all words given ``totals``; the totals afterwards."""
-
-    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(CONTEXTS + 3)
+    def summed(held: list[tuple]) -> pa.RecordBatch:
+        context, word, n, out = (np.concatenate(x) for x in zip(*held))
+        once = (n == 1) & ~out
+        ids, at = np.unique(np.concatenate((word, context[once])), return_inverse=True)
+        own, other = at[:len(word)], at[len(word):]
+        sums = [np.bincount(own, n, len(ids)), np.bincount(own, once, len(ids)), np.bincount(other, minlength=len(ids))]
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(ids), pa.int64()), pa.array(ids), *(pa.array(x.astype(np.int64)) for x in sums),
+             pa.array(np.bincount(own, out, len(ids)) > 0)], names)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            if batch.num_rows:
-                word, context, customers = _pairs(batch)
-                tables, served, parent_tables, *_ = sample(word, context, customers, totals, batch.column(0)[0].as_py() & 0xFFFFFFFF)
-                sums += np.concatenate((np.bincount(context, tables, CONTEXTS + 1), [served.sum(), parent_tables.sum()]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "total"])
+            context, word, n, out = rows = tuple(batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
+            kept = (n > 1) | ((n == 1) & out)
+            none = pa.nulls(int(kept.sum()), pa.int64())
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[kept]) for x in (context, word, n)), none, none, pa.array(out[kept])], names)
+            held.append(rows)
+            size += len(n)
+            if size >= FLUSH_TOKENS:
+                yield summed(held)
+                held, size = [], 0
+        if size:
+            yield summed(held)
 
-    sums = {r["place"]: r["total"] for r in
-            words.mapInArrow(seated, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).collect()}
-    tables = np.array([sums.get(i, 0.0) for i in range(CONTEXTS + 3)])
-    return totals._replace(tables=tables[:-2], parent_customers=tables[-2], parent_tables=tables[-1])
+    names = ["context", "word", "n", "served", "tables", "held"]
+    return counted.mapInArrow(split, "context long, word long, n long, served long, tables long, held boolean")
 
 
 class Model(NamedTuple):
-    """A trained model: ``words`` has one row per training word."""
+    """A trained model: ``words`` (``word, n, p, backoff``) and ``pairs`` (``context, word, n, own``) kept by name.
+
+    A word's probability after a context is the pair's ``own`` plus the context's ``backoff`` times the word's ``p``.
+    """
 
     words: DataFrame
-    function_words: np.ndarray
-    totals: Totals
+    pairs: DataFrame
     tokens: int
+    vocabulary: int
+    once_p: float  # of a word that occurred once
+    unknown_p: float
+
+
+def _backoff(tables, customers):
+    return (STRENGTH + DISCOUNT * tables) / (STRENGTH + customers)
+
 
+def _seated(pairs: DataFrame, words: DataFrame, draws: int, small: bool) -> DataFrame:
+    """``pairs`` with ``tables``, the mean of some draws, and ``own``."""
 
-def train(docs: DataFrame) -> Model:
-    """Train on the ``text`` of ``docs``."""
-    common = (_counted(docs, np.empty(0, dtype=np.int64), 0.001).where(F.col("token") != END << SHIFT)
-              .orderBy(F.desc("n"), "token").limit(CONTEXTS).collect())
-    function_words = np.array(sorted(r["token"] >> SHIFT for r in common), dtype=np.int64)
-    pair = F.shiftleft("n", SHIFT).bitwiseOR(F.col("token").bitwiseAND((1 << SHIFT) - 1))
-    words = stored(_counted(docs, function_words, 0).groupBy(F.shiftright("token", SHIFT).alias("word"))
-                   .agg(F.sum("n").alias("n"), F.collect_list(pair).alias("pairs")))
-    known = words.agg(F.count(F.lit(1)).alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    split = words.select(F.explode("pairs").alias("pair")).select(
-        F.col("pair").bitwiseAND((1 << SHIFT) - 1).alias("context"), F.shiftright("pair", SHIFT).alias("n"))
-    sizes = {r["context"]: r for r in split.groupBy("context").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).collect()}
-    customers = np.array([sizes[i]["n"] if i in sizes else 0 for i in range(CONTEXTS + 1)], dtype=float)
-    types = np.array([sizes[i]["types"] if i in sizes else 0 for i in range(CONTEXTS + 1)], dtype=float)
-    totals = Totals(customers, types, types.sum(), known["types"], known["types"])
-    for _ in range(OUTER_SWEEPS):
-        totals = _sweep(words, totals)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                word, context, count = _pairs(batch)
-                *_, parent_p, pair_p = sample(word, context, count, totals, batch.column(0)[0].as_py() & 0xFFFFFFFF)
-                offsets = batch.column(2).offsets.to_numpy()
-                offsets = pa.array((offsets - offsets[0]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(parent_p), pa.ListArray.from_arrays(offsets, pa.array(context)),
-                     pa.ListArray.from_arrays(offsets, pa.array(pair_p.astype(np.float32)))],
-                    ["word", "n", "parent_p", "contexts", "pair_p"])
+                n, new, customers = (batch.column(i).to_numpy() for i in (2, 3, 4))
+                rng = np.random.default_rng((batch.column(0)[0].as_py() ^ batch.column(1)[0].as_py()) & 0xFFFFFFFF)
+                tables = sum(seat(n, new, rng) for _ in range(draws)) / draws
+                own = (n - DISCOUNT * tables) / (STRENGTH + customers)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables.astype(np.float32)), pa.array(own.astype(np.float32))],
+                                                 ["context", "word", "n", "tables", "own"])
+
+    known = words.select(F.col("word").alias("id"), F.col("n").alias("customers"), "tables", "p")
+    known = F.broadcast(known) if small else known
+    after, of = known.alias("after"), known.alias("of")
+    return (pairs.join(of, F.col("word") == F.col("of.id")).join(after, F.col("context") == F.col("after.id"))
+            .select("context", "word", "n", ((STRENGTH + DISCOUNT * F.col("after.tables")) * F.col("of.p")).alias("new"), "after.customers")
+            .mapInArrow(draw, "context long, word long, n long, tables float, own float"))
+
+
+def train(texts: DataFrame) -> Model:
+    """Train on those ``texts`` (``held_out, text``) that aren't held out; the model is for scoring these texts."""
+    split = stored(_split(_counted(texts)))
+    pairs = split.where("context is not null").select("context", "word", "n")
+    sums = (split.where("context is null").groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "served", "tables")], F.max("held").alias("held"))
+            .where("n > 0"))
+    known = sums.agg(F.count(F.lit(1)).alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    tokens, vocabulary = known["n"], known["types"]
+    base = stored(sums.where("n > 1 or held").select("word", "n", F.col("served").alias("served_once"), F.col("tables").alias("tables_once")))
+    kept = base.count()
+    once, small = vocabulary - kept, kept <= BROADCAST_WORDS  # a word that occurred once has one table everywhere
+    new = (STRENGTH + DISCOUNT * vocabulary) / (vocabulary + 1)
+    customers = float(max(tokens, 1))
+    words = base.select("word", "n", ((F.col("n") + F.col("tables_once")) / 2).alias("tables"), (F.col("n") / customers).alias("p"))
+
+    def parent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                served = np.rint(batch.column(3).to_numpy()).astype(np.int64)
+                rng = np.random.default_rng(batch.column(0)[0].as_py() & 0xFFFFFFFF)
+                tables = sum(seat(served, np.full(len(served), new), rng) for _ in range(SAMPLES)) / SAMPLES
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], ["word", "n", "tables", "served", "parent_tables"])
+
+    for sweep in range(BURN_IN + 1):
+        seated = _seated(pairs, words, SAMPLES if sweep == BURN_IN else 1, small)
+        if sweep == BURN_IN:
+            seated = stored(seated)
+        none = F.lit(0.0)
+        taken = F.col("tables").cast("double")
+        drawn = (seated.select(F.explode(F.array(F.struct(F.col("context").alias("id"), taken.alias("t"), none.alias("s")),
+                                                 F.struct(F.col("word").alias("id"), none.alias("t"), taken.alias("s")))).alias("x"))
+                 .groupBy("x.id").agg(F.sum("x.t").alias("t"), F.sum("x.s").alias("s")))
+        state = stored(base.join(drawn, F.col("word") == F.col("id"), "left")
+                       .select("word", "n", (F.col("tables_once") + F.coalesce("t", none)).alias("tables"),
+                               (F.col("served_once") + F.coalesce("s", none)).alias("served"))
+                       .mapInArrow(parent, "word long, n long, tables double, served double, parent_tables double"))
+        total = state.agg(F.coalesce(F.sum("served"), none).alias("served"), F.coalesce(F.sum("parent_tables"), none).alias("tables")).first()
+        customers = STRENGTH + total["served"] + once
+        new = (STRENGTH + DISCOUNT * (total["tables"] + once)) / (vocabulary + 1)
+        words = state.select("word", "n", "tables", ((F.col("served") - DISCOUNT * F.col("parent_tables") + new) / customers).alias("p"))
+    return Model(words.select("word", "n", "p", _backoff(F.col("tables"), F.col("n")).alias("backoff")),
+                 seated.select("context", "word", "n", "own"), tokens, vocabulary, (1 - DISCOUNT + new) / customers, new / customers)
+
+
+def _keyed(pairs: DataFrame) -> DataFrame:
+    """``pair, own`` of named pairs."""
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = np.stack([batch.column(i).to_numpy() for i in (0, 1)], 1).reshape(-1).view(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(windows(both, 2)[::2].view(np.int64)), batch.column(2)], ["pair", "own"])
+
+    return pairs.select("context", "word", "own").mapInArrow(key, "pair long, own float")
 
-    rows = words.mapInArrow(predict, "word long, n long, parent_p double, contexts array<long>, pair_p array<float>")
-    return Model(stored(rows), function_words, totals, known["n"])
+
+def _least_count(table: DataFrame, rows: int) -> int:
+    """The least ``n`` such that at most ``rows`` rows have as much; 0 if all rows fit."""
+    sizes = sorted(((r["n"], r["count"]) for r in table.groupBy("n").count().collect()), reverse=True)
+    for n, count in sizes:
+        rows -= count
+        if rows < 0:
+            return n + 1
+    return 0
 
 
 class Head(NamedTuple):
-    """The commonest words with their counts and log probabilities in every context."""
+    """The commonest words and pairs, each sorted by id."""
 
     words: np.ndarray
     counts: np.ndarray
-    scores: np.ndarray
+    p: np.ndarray
+    backoff: np.ndarray
+    pairs: np.ndarray
+    own: np.ndarray
+
+
+def _sorted(table: DataFrame) -> list[np.ndarray]:
+    rows = table.toArrow()
+    columns = [rows.column(i).to_numpy() for i in range(rows.num_columns)]
+    order = np.argsort(columns[0])
+    return [c[order] for c in columns]
 
 
-def _head(model: Model) -> Head:
-    rows = model.words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow().combine_chunks().sort_by("word")
-    words, counts, parent = (rows.column(i).to_numpy() for i in range(3))
-    p = parent[:, None] * model.totals.backoff()[None, :]
-    seen = rows.column("contexts").combine_chunks()
-    at = np.repeat(np.arange(len(words)), seen.value_lengths().to_numpy(zero_copy_only=False))
-    p[at, seen.flatten().to_numpy()] = rows.column("pair_p").combine_chunks().flatten().to_numpy()
-    return Head(words, counts, np.log10(p).astype(np.float32))
+def find(known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``ids`` is in sorted ``known``, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(ids), dtype=np.int64), np.zeros(len(ids), dtype=bool)
+    at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+    return at, known[at] == ids
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Score ``id, held_out, text``: adds ``n_tokens, n_known, train_tokens, base_score, score`` and ``perplexity``."""
-    spark, totals, functions = docs.sparkSession, model.totals, model.function_words
     kind = docs.schema["id"].dataType.simpleString()
-    head = spark.sparkContext.broadcast(_head(model)) if model.tokens else None
-    low = np.log10(model.tokens + 0.1 * (totals.vocabulary + 1))
+    least_word, least_pair = _least_count(model.words, HEAD_WORDS), _least_count(model.pairs, HEAD_PAIRS)
+    words = model.words.where(F.col("n") >= least_word).select("word", "n", F.col("p").cast("float"), F.col("backoff").cast("float"))
+    head = docs.sparkSession.sparkContext.broadcast(Head(*_sorted(words), *_sorted(_keyed(model.pairs.where(F.col("n") >= least_pair)))))
+    low = float(np.log10(model.tokens + 0.1 * (model.vocabulary + 1)))
+    once_p, unknown_p, once_backoff = model.once_p, model.unknown_p, _backoff(1, 1)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 36
-        known = head.value if head else Head(np.array([-1]), np.array([0]), np.zeros((1, CONTEXTS + 1)))
+        row, known = TaskContext.get().partitionId() << 36, head.value
+        padded = [np.append(x, x.dtype.type(0)) for x in (known.counts, known.p, known.backoff, known.own)]
         for batch in batches:
             sums, rare = [], []
-            for text in utf8(batch, "text"):
+            for text, held in zip(utf8(batch, "text"), batch.column(1).to_pylist()):
                 row += 1
-                words = word_ids(text)
-                context = contexts(words, functions)
-                at = np.minimum(np.searchsorted(known.words, words), len(known.words) - 1)
-                hit = known.words[at] == words
-                sums.append((row, len(words), int(hit.sum()), float((np.log10(known.counts[at[hit]] + 0.1) - low).sum()),
-                             float(known.scores[at[hit], context[hit]].sum(dtype=float))))
-                tokens, n = np.unique((words[~hit] << SHIFT) | context[~hit], return_counts=True)
-                rare.append((np.full(len(n), row), tokens, n))
-            if not sums:
-                continue
-            rows, tokens, n = (np.concatenate(x) for x in zip(*rare))
-            own, extra = len(sums), len(n)
-            columns = [np.concatenate((x, y)) for x, y in zip(zip(*sums), (rows, np.zeros(extra, int), np.zeros(extra, int), np.zeros(extra), np.zeros(extra)))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([batch.column(0), pa.nulls(extra, batch.column(0).type)]),
-                 pa.concat_arrays([batch.column(1), pa.nulls(extra, pa.bool_())]), *map(pa.array, columns),
-                 # a text's own row looks up a word that doesn't exist, another one for each text
-                 pa.array(np.concatenate((-np.array(columns[0][:own]), tokens >> SHIFT))),
-                 pa.array(np.concatenate((np.zeros(own, int), tokens & ((1 << SHIFT) - 1)))),
-                 pa.array(np.concatenate((np.zeros(own, int), n)))],
-                ["id", "held_out", "row", "n_tokens", "n_known", "base", "score", "word", "context", "n"])
+                ids = word_ids(text)
+                pairs = pair_ids(ids)
+                at, hit = find(known.words, np.concatenate(([END], ids)))
+                pair_at, pair_hit = find(known.pairs, pairs)
+                count = np.where(hit, padded[0][at], 0 if held else 1)
+                p = np.where(hit, padded[1][at].astype(float), unknown_p if held else once_p)[1:]
+                backoff = np.where(hit, padded[2][at].astype(float), 1.0 if held else once_backoff)[:-1]
+                own = np.where(pair_hit, padded[3][pair_at].astype(float), 0.0 if held else (1 - DISCOUNT) / (STRENGTH + count[:-1]))
+                far = np.zeros(len(ids), dtype=bool)
+                if least_word:
+                    far |= ~hit[1:] | ~hit[:-1]
+                if least_pair:
+                    far |= ~pair_hit
+                near = ~far
+                sums.append((row, len(ids), int((count[1:][near] > 0).sum()), float((np.log10(count[1:][near] + 0.1) - low).sum()),
+                             float(np.log10(own[near] + backoff[near] * p[near]).sum())))
+                first, n = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+                if far.any():
+                    _, first, n = np.unique(pairs[far], return_index=True, return_counts=True)
+                    first = np.flatnonzero(far)[first]
+                # what is at hand looks up an id that doesn't exist, another one for each text
+                missing = [np.where(there[first], -row, x[first]) for there, x in ((hit[1:], ids), (hit[:-1], before(ids)), (pair_hit, pairs))]
+                rare.append((n, *missing, count[1:][first], p[first], count[:-1][first], backoff[first],
+                             np.where(pair_hit[first] | held, own[first], np.nan)))
+            if sums:
+                offsets = np.concatenate(([0], np.cumsum([len(r[0]) for r in rare]))).astype(np.int32)
+                tokens = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rare)], RARE)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(x) for x in zip(*sums)), pa.ListArray.from_arrays(offsets, tokens)],
+                                                 ["id", "held_out", "row", "n_tokens", "n_known", "base", "score", "rare"])
 
     rows = docs.select("id", "held_out", "text").mapInArrow(
-        look_up, f"id {kind}, held_out boolean, row long, n_tokens long, n_known long, base double, score double, "
-                 "word long, context long, n long")
-    backoff = F.element_at(F.array(*[F.lit(float(x)) for x in totals.backoff()]), (F.col("context") + 1).cast("int"))
-    unknown = totals.parent_new() / (STRENGTH + totals.parent_customers)
-    p = F.coalesce(F.get("pair_p", F.array_position("contexts", F.col("context")).cast("int") - 1).cast("double"),
-                   backoff * F.coalesce("parent_p", F.lit(float(unknown))))
-    tail = model.words.select("word", F.col("n").alias("count"), "parent_p", "contexts", "pair_p")
-    found = rows.join(tail, "word", "left").select(
-        "row", "id", "held_out", "n_tokens",
-        (F.col("n_known") + F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-        (F.col("base") + F.col("n") * (F.log10(F.coalesce("count", F.lit(0)) + 0.1) - float(low))).alias("base"),
-        (F.col("score") + F.when(F.col("n") > 0, F.col("n") * F.log10(p)).otherwise(0.0)).alias("score"))
-    return (found.groupBy("row").agg(F.max("id").alias("id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-                                     F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
-            .select("id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
-                    F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")))
+        look_up, f"id {kind}, held_out boolean, row long, n_tokens long, n_known long, base double, score double, rare array<struct<"
+                 "n:long,word:long,context:long,pair:long,count:long,p:double,customers:long,backoff:double,own:double>>")
+    if least_word or least_pair:
+        rows = _with_rare(rows, model, low)
+    return rows.select("id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                       F.col("base").alias("base_score"), "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
+
+
+def _with_rare(rows: DataFrame, model: Model, low: float) -> DataFrame:
+    """``rows`` with the scores of their ``rare`` tokens added, after looking up what those miss."""
+    sums = ["id", "held_out", "n_tokens", "n_known", "base", "score"]
+    rare = rows.select("row", *sums, F.posexplode_outer("rare").alias("at", "x")).select(
+        "row", *[F.when(F.coalesce("at", F.lit(0)) == 0, F.col(c)).alias(c) for c in sums],
+        *[F.coalesce(f"x.{c}", -F.col("row")).alias(c) for c in ("word", "context", "pair")], "x")
+    word = model.words.select("word", F.col("n").alias("found_count"), F.col("p").alias("found_p"))
+    context = model.words.select(F.col("word").alias("context"), F.col("n").alias("found_customers"), F.col("backoff").alias("found_backoff"))
+    found = rare.join(_keyed(model.pairs), "pair", "left").join(word, "word", "left").join(context, "context", "left")
+    count, n = F.coalesce("found_count", "x.count"), F.col("x.n")
+    once = (1 - DISCOUNT) / (STRENGTH + F.coalesce("found_customers", "x.customers"))
+    own = F.coalesce("own", F.when(~F.isnan("x.own"), F.col("x.own")), once)
+    p = own + F.coalesce("found_backoff", "x.backoff") * F.coalesce("found_p", "x.p")
+
+    def total(name: str, more: Column) -> Column:
+        return (F.max(name) + F.coalesce(F.sum(more), F.lit(0))).alias(name)
+
+    return found.groupBy("row").agg(
+        F.max("id").alias("id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
+        total("n_known", F.when(count > 0, n)), total("base", n * (F.log10(count + 0.1) - low)), total("score", n * F.log10(p)))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -287,4 +353,4 @@ def held_out(doc_id: Column) -> Column:
 def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Train on nine tenths of the documents and score all of them."""
     texts = docs.select(F.col(id_col).alias("id"), held_out(F.col(id_col)).alias("held_out"), F.col(text_col).alias("text"))
-    return score(texts, train(texts.where(~F.col("held_out")))).withColumnRenamed("id", id_col)
+    return score(texts, train(texts)).withColumnRenamed("id", id_col)

@@ -8,6 +8,9 @@ occurrence points to it. Chunks of one document that point to the same owner at
 shift belong together; both texts are then compared along that shift, which gives the
 passages to the word and drops chance matches.
 
+Runs of neighbouring chunks, most of a passage long, are deduplicated in the same way. Where
+many documents hold single lines of a passage, those that hold all of it still meet.
+
 The occurrences of a digest are read as a stream of sorted rows, so a passage that a
 third of all documents share takes constant memory and one row per document.
 
@@ -49,15 +52,22 @@ def cuts(raw: np.ndarray) -> np.ndarray:
     return found if len(found) and found[-1] == len(raw) else np.append(found, len(raw))
 
 
-def chunks(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, start and length of the chunks of ``text`` that are long enough to tell something."""
+def chunks(text: bytes, run_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digest, start and length of the chunks of ``text`` that are long enough to tell something, and of runs of chunks.
+
+    A run starts at each chunk and takes all that end within ``run_words`` words.
+    """
+    if not text:
+        return (np.empty(0, dtype=np.int64),) * 3
     raw = np.frombuffer(text, dtype=np.uint8)
-    ends = cuts(raw) if text else np.empty(0, dtype=np.int64)
-    starts = np.concatenate(([0], ends[:-1])).astype(np.int64)[:len(ends)]
-    sizes = ends - starts
-    digests = hashed_runs(raw, starts, ends).view(np.int64) if text else ends.astype(np.int64)
-    told = sizes >= LEAST_CHUNK
-    return digests[told], starts[told], sizes[told]
+    ends = cuts(raw)
+    starts = np.concatenate(([0], ends[:-1]))
+    spaces = np.searchsorted(np.flatnonzero(raw == 32), np.append(starts, len(raw)))
+    last = np.searchsorted(spaces[1:], spaces[:-1] + run_words, "right") - 1
+    told = ends - starts >= LEAST_CHUNK
+    run = (spaces[:-1] + run_words <= spaces[-1]) & (last > np.arange(len(ends)))
+    starts, ends = np.concatenate((starts[told], starts[run])), np.concatenate((ends[told], ends[last[run]]))
+    return hashed_runs(raw, starts, ends).view(np.int64), starts, ends - starts
 
 
 def plain(text: bytes) -> bytes:
@@ -95,10 +105,10 @@ def common_passages(text: bytes, other: bytes, shift: int, min_words: int) -> li
     return found
 
 
-def _chunk_rows(docs: DataFrame) -> DataFrame:
+def _chunk_rows(docs: DataFrame, run_words: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [chunks(plain(t)) for t in utf8(batch, "text")]
+            found = [chunks(plain(t), run_words) for t in utf8(batch, "text")]
             if found:
                 ids = np.repeat(np.array(batch.column(0).to_pylist(), dtype=np.int64), [len(f[0]) for f in found])
                 columns = [np.concatenate([f[i] for f in found]) for i in range(3)]
@@ -145,7 +155,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    shifts = (_later_occurrences(_chunk_rows(texts)).groupBy("id", "owner", "shift").agg(F.sum("size").alias("size"))
+    shifts = (_later_occurrences(_chunk_rows(texts, min_words * 3 // 4)).groupBy("id", "owner", "shift").agg(F.sum("size").alias("size"))
               .where(F.col("size") >= LEAST_MATCH).groupBy("id", "owner").agg(F.collect_list("shift").alias("shifts")).checkpoint())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

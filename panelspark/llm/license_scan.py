@@ -1,14 +1,16 @@
 """Licences stated in documents, by comparing passages with licence templates.
 
-A document is taken apart into its lines, its paragraphs (lines between blank ones) and the
-whole text. Each is compared with the templates by the Dice coefficient over
-distinct pairs of neighbouring words, in lower case and without punctuation. Two
-sets whose sizes differ too much cannot reach the threshold, so only templates of a
-fitting size are tried, and only for passages that hold enough word pairs known from any template.
+A passage is any run of words, wherever it starts and ends. It is compared with a template by the Dice coefficient
+over distinct pairs of neighbouring words, in lower case and without punctuation. A passage
+that reaches the threshold holds a least number of the template's pairs, so only templates of which a text has
+that many are tried, and only where they are dense enough. There the best passage is the
+stretch of greatest sum, where known pairs count for it and others against it.
+
+Where passages of several licences overlap, the one that explains most of the words counts.
 
 Documents are judged where they are read; nothing is shuffled.
 
-Defined cases: null and empty texts state no licence; a passage of one word has no word pairs
+Defined cases: null and empty texts state no licence; a text of one word has no word pairs
 and matches nothing; a licence stated several times counts once, with its best score.
 """
 
@@ -31,50 +33,75 @@ def word_pairs(text: bytes) -> np.ndarray:
     return np.unique(windows(hashed_words(text, ALPHANUMERIC).hashes, 2))
 
 
-def _passages(text: bytes, starts: np.ndarray) -> np.ndarray:
-    """First and past-the-last word of every line, every paragraph and the whole text, without repeats."""
-    breaks = np.flatnonzero(np.frombuffer(text, dtype=np.uint8) == 10)
-    lines = np.concatenate(([0], np.searchsorted(starts, breaks), [len(starts)]))
-    empty = np.flatnonzero(lines[1:] == lines[:-1])
-    blocks = np.concatenate(([0], lines[empty], [len(starts)]))
-    spans = np.concatenate((np.stack((lines[:-1], lines[1:]), 1), np.stack((blocks[:-1], blocks[1:]), 1), [[0, len(starts)]]))
-    return np.unique(spans[spans[:, 1] - spans[:, 0] > 1], axis=0)
-
-
 class Matcher:
     """Licence templates, ready to be compared with passages."""
 
     def __init__(self, templates: Mapping[str, tuple[str, ...]], threshold: float):
         self.threshold = threshold
-        self.templates = [(name, word_pairs(text.encode())) for name, texts in templates.items() for text in texts]
-        self.known = np.unique(np.concatenate([pairs for _, pairs in self.templates]))
+        found = [(name, word_pairs(text.encode())) for name, texts in templates.items() for text in texts]
+        self.names = [name for name, _ in found]
+        self.sizes = np.array([len(pairs) for _, pairs in found])
+        self.known = np.unique(np.concatenate([pairs for _, pairs in found]))
+        self.holds = np.stack([np.isin(self.known, pairs) for _, pairs in found])
         self.seen = np.zeros(1 << 16, dtype=bool)
         self.seen[self.known >> np.uint64(48)] = True
-        sizes = [len(pairs) for _, pairs in self.templates]
-        # a match shares threshold / 2 of both sizes together, and its passage has a least size for its template
-        self.least_shared = threshold / 2 * min(sizes) * (1 + threshold / (2 - threshold))
+        self.least_shared = self.sizes * threshold / (2 - threshold) - 1e-9  # where a passage holds nothing else
+
+    def _passage(self, pairs: np.ndarray, hit: np.ndarray, size: int) -> tuple[float, int, int, int]:
+        """Score, shared pairs, start and end of the passage of ``pairs`` most like a template of ``size`` pairs."""
+        weight = np.zeros(len(pairs))
+        first = np.unique(pairs, return_index=True)[1]
+        weight[first] = 2.0 * hit[first] - self.threshold
+        sums = np.concatenate(([0.0], np.cumsum(weight)))
+        end = int(np.argmax(sums - np.minimum.accumulate(sums)))
+        start = int(np.argmin(sums[:end + 1]))
+        own, at = np.unique(pairs[start:end], return_index=True)
+        shared = int(hit[start:end][at].sum())
+        return 2 * shared / (len(own) + size), shared, start, end
+
+    def _passages(self, pairs: np.ndarray, at: np.ndarray, which: np.ndarray, template: int) -> Iterator[tuple[float, int, int, int]]:
+        """The passages like ``template``, given where ``pairs`` are known ones, and which."""
+        size, least = int(self.sizes[template]), self.least_shared[template]
+        width = int(size * (2 / self.threshold - 1)) + 1  # no longer passage reaches the threshold
+        mine = self.holds[template][which]
+        at, which = at[mine], which[mine]
+        order = np.argsort(which, kind="stable")
+        before = np.full(len(at), -1)
+        again = which[order[1:]] == which[order[:-1]]
+        before[order[1:][again]] = at[order[:-1][again]]
+        # distinct pairs of the template within ``width`` from each place on
+        n = len(pairs) + 1
+        shared = np.cumsum(np.bincount(np.maximum(before + 1, np.maximum(at - width + 1, 0)), minlength=n) - np.bincount(at + 1, minlength=n))
+        hit = np.zeros(len(pairs), dtype=bool)
+        hit[at] = True
+        dense, place = np.flatnonzero(shared >= least), 0
+        while (k := np.searchsorted(dense, place)) < len(dense):
+            start = int(dense[k])
+            start += int(np.argmax(shared[start:start + width]))
+            score, common, first, last = self._passage(pairs[start:start + width], hit[start:start + width], size)
+            if score >= self.threshold:
+                yield score, common, start + first, start + last
+            place = start + (last if score >= self.threshold else max(1, width // 4))
 
     def licences(self, text: bytes) -> dict[str, float]:
         """Each licence that ``text`` states, with its best score."""
-        found = hashed_words(text, ALPHANUMERIC)
-        pairs = windows(found.hashes, 2)
-        maybe = np.flatnonzero(self.seen[pairs >> np.uint64(48)])
-        known = np.zeros(len(pairs) + 2, dtype=np.int64)
-        known[maybe[np.isin(pairs[maybe], self.known)] + 1] = 1
-        if not known.any():
+        pairs = windows(hashed_words(text, ALPHANUMERIC).hashes, 2)
+        at = np.flatnonzero(self.seen[pairs >> np.uint64(48)])
+        which = np.minimum(np.searchsorted(self.known, pairs[at]), len(self.known) - 1)
+        real = self.known[which] == pairs[at]
+        at, which = at[real], which[real]
+        if len(at) < self.least_shared.min():
             return {}
-        known, best = np.cumsum(known), {}
-        spans = _passages(text, found.starts)
-        enough = known[spans[:, 1] - 1] - known[spans[:, 0]] >= self.least_shared
-        for first, last in spans[enough]:
-            own = np.unique(pairs[first:last - 1])
-            for name, template in self.templates:
-                low, high = sorted((len(own), len(template)))
-                if 2 * low < self.threshold * (low + high):
-                    continue
-                score = 2 * len(np.intersect1d(own, template, True)) / (low + high)
-                if score >= self.threshold:
-                    best[name] = max(score, best.get(name, 0.0))
+        enough = np.flatnonzero(self.holds[:, np.unique(which)].sum(1) >= self.least_shared)
+        found = [(score * shared, score, self.names[t], first, last) for t in enough
+                 for score, shared, first, last in self._passages(pairs, at, which, t)]
+        kept: list[tuple[float, float, str, int, int]] = []
+        for x in sorted(found, key=lambda x: (-x[0], x[2])):
+            if all(x[2] == y[2] or x[4] <= y[3] or y[4] <= x[3] for y in kept):
+                kept.append(x)
+        best: dict[str, float] = {}
+        for _, score, name, _, _ in kept:
+            best[name] = max(score, best.get(name, 0.0))
         return best
 
 

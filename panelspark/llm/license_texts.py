@@ -1,6 +1,15 @@
-"""Licence templates: the notices that documents carry, by SPDX identifier."""
+"""Licence templates by SPDX identifier: the notices that documents carry, and the full texts in ``licenses``."""
 
-TEMPLATES = {
+from __future__ import annotations
+
+from pkgutil import get_data
+
+FULL_TEXTS = (
+    "0BSD", "Apache-2.0", "Artistic-1.0-Perl", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3",
+    "GPL-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "Unlicense", "WTFPL", "Zlib",
+)
+
+NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
@@ -55,3 +64,37 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
 }
+
+
+# The GNU licences share the wording of their notices.
+GNU = {
+    "GPL-2.0": ("General", "2"), "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+STATEMENTS = {
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.",),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    ),
+}
+
+
+def _templates() -> dict[str, tuple[str, ...]]:
+    found = dict(NOTICES)
+    for name, (kind, version) in GNU.items():
+        found[name] = tuple(text.replace("GNU General", f"GNU {kind}").replace("version 3", f"version {version}")
+                            for text in NOTICES["GPL-3.0"])
+    for name, texts in STATEMENTS.items():
+        found[name] = found.get(name, ()) + texts
+    for name in FULL_TEXTS:
+        found[name] = found.get(name, ()) + (get_data(__package__, f"licenses/{name}.txt").decode(),)
+    # the Affero licence is the text of the GPL under its own name, but for one section
+    affero = found["GPL-3.0"][-1].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    found["AGPL-3.0"] += (affero,)
+    return found
+
+
+TEMPLATES = _templates()

@@ -10,8 +10,7 @@ split into blocks of that size by window hash, and the documents are scanned onc
 
 Defined cases: null and empty texts have no words and are never contaminated;
 items without words match nothing; items without an id mark words as hit but are
-not named; repeated rows are each reported. (With more than one block, rows of
-equal id are reported as one.)
+not named; repeated rows are each reported.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.llm.stored import stored
 from panelspark.llm.words import ALPHANUMERIC, LOWER, hashed_words, utf8, windows
 from panelspark.session import ensure_checkpoint_dir
 
@@ -135,6 +135,8 @@ def report(docs: DataFrame, index: list[Broadcast], id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if len(index) <= 1:
         return _scan(texts, index[0] if index else None)
+    # rows are numbered once for all scans, since ids may be null or repeat
+    texts = stored(texts.select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text"))
     scans = _scan(texts, index[0])
     for block in index[1:]:
         scans = scans.unionByName(_scan(texts, block))
@@ -144,7 +146,7 @@ def report(docs: DataFrame, index: list[Broadcast], id_col: str = "doc_id", text
 
     return (scans.groupBy("id").agg(F.max("n_words").alias("n_words"), joined("items"), joined("hit_starts"),
                                     joined("hit_ends"))
-            .select("id", "n_words", F.size("hit_starts").cast("long").alias("n_hit"), "items", "hit_starts", "hit_ends"))
+            .select("id.id", "n_words", F.size("hit_starts").cast("long").alias("n_hit"), "items", "hit_starts", "hit_ends"))
 
 
 def items_digest(items: Column) -> Column:

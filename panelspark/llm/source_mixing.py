@@ -133,11 +133,29 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
                        plan, F.col(id_col), F.col("_from"), F.col("_words")).drop("_from", "_words"))
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """``text`` up to the end of its ``n``-th word."""
+    word_ends = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+    return F.array_join(F.slice(F.split(text, word_ends), F.lit(1), n.cast("int")), "")
+
+
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                    weights: Sequence[int] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The documents that the mix takes words of, whole, with ``taken`` telling how many (repeats counted)."""
+                    length_col: str | None = None, weights: Sequence[int] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The texts of the mix: a row for each time a document is taken, numbered by ``epoch`` from 1.
+
+    ``taken`` is the row's number of words. The last document of a source is cut after the words still missing;
+    ``length_col``, if given, is then set to the new length.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                         word_count(F.col(text_col)).alias("size")).checkpoint()
     plan = mix_plan(sizes, weights, max_repeats)
-    return apply_plan(docs, plan, F.col(id_col), F.col(source_col), word_count(F.col(text_col))).where("taken > 0")
+    mixed = apply_plan(docs, plan, F.col(id_col), F.col(source_col), word_count(F.col(text_col))).where("taken > 0")
+    rows = (mixed.withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
+            .withColumn("taken", F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size"))))
+    cut = F.col("taken") < F.col("size")
+    rows = rows.withColumn(text_col, F.when(cut, first_words(F.col(text_col), F.col("taken"))).otherwise(F.col(text_col)))
+    if length_col:
+        kind = docs.schema[length_col].dataType
+        rows = rows.withColumn(length_col, F.when(cut, F.length(text_col).cast(kind)).otherwise(F.col(length_col)))
+    return rows

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import decontamination, host_quality, license_scan, pitman_yor, repeated_passages, secret_scan, shingle_join, source_mixing, token_counts, web_archives
+from panelspark.llm import centroid_clusters, decontamination, filter_interactions, hash_forest, host_quality, license_scan, pitman_yor, repeated_passages, secret_scan, shingle_join, source_mixing, token_counts, web_archives
 from panelspark.llm.shipping import ship_package
 from panelspark.session import ensure_checkpoint_dir
 
@@ -84,3 +84,19 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a language model of the corpus, beside that of plain word counts."""
     return pitman_yor.score_corpus(_table(spark, tables_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and order of the text filters, what each filter removes and what it costs in good documents."""
+    masks = filter_interactions.failure_masks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return filter_interactions.interactions(masks)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster around one of eight centroids."""
+    return centroid_clusters.cluster(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one."""
+    return hash_forest.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -11,6 +11,8 @@ statistic, the largest boundary set).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,10 @@ from panelspark.functions.text import with_decimal_text
 from panelspark.plans import storage, views
 from panelspark.plans.panel import PanelBuild
 from panelspark.session import job_dir
-from panelspark.sources.tables import load_tables, read_table
+from panelspark.sources.geojson import read_boundary_features
+from panelspark.sources.tables import Tables, load_tables, read_table
+from panelspark.sources.wide_csv import export_ids_from_names, read_export_lines_csv
+
 
 def _build(spark: SparkSession, tables_dir: str) -> PanelBuild:
     return PanelBuild(load_tables(spark, tables_dir))
@@ -31,18 +36,38 @@ def _layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Ingest and its audits.
 
+def store_panel(build: PanelBuild, path: str, rejected_path: str) -> DataFrame:
+    """Store the panel of ``build`` in place of its exports' earlier rows, and its rejected exports beside it; the stored panel.
+
+    The panel is partitioned by year and, below it, by buckets of exports.
+    """
+    exports = build.tables.export_files.select("export_id")
+    storage.replace_groups(storage.with_export_bucket(build.panel), path, storage.with_export_bucket(exports),
+                           ["year", storage.EXPORT_BUCKET])
+    storage.replace_groups(headers.rejected_exports(build.parsed_headers), rejected_path, exports, ["stat_id"])
+    return _read_table(build.tables.export_files.sparkSession, path, PANEL_SCHEMA)
+
+
 def tidy_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the panel, store it partitioned by year (replacing rerun exports), return the stored rows.
 
     Rejected exports are stored beside it, so they can be fixed and reloaded.
     """
-    build = _build(spark, tables_dir)
-    path = job_dir(spark, tables_dir, "tidy_panel")
-    exports = build.tables.export_files.select("export_id")
-    storage.replace_groups(build.panel, path, exports, ["year"])
-    storage.replace_groups(headers.rejected_exports(build.parsed_headers),
-                           job_dir(spark, tables_dir, "rejected_exports"), exports, ["stat_id"])
-    return _read_table(spark, path, PANEL_SCHEMA)
+    return store_panel(_build(spark, tables_dir), job_dir(spark, tables_dir, "tidy_panel"),
+                       job_dir(spark, tables_dir, "rejected_exports"))
+
+
+def csv_folder_panel(spark: SparkSession, csv_dir: str, catalogs: Tables) -> DataFrame:
+    """Load a folder of exported CSV files into the stored panel, replacing the rows of files loaded before.
+
+    A file's export id is the last number of its name, as in ``export 7.csv``. The catalogs tell
+    which statistic it exports and how many header rows it has; catalogued exports without a file stay as they are stored.
+    """
+    with storage.Staging(spark) as staging:  # the files are parsed once; the panel reads the lines several times
+        lines = staging.add(export_ids_from_names(read_export_lines_csv(spark, csv_dir)))
+        loaded = lines.where("line_no = 0").select("export_id").distinct()
+        tables = replace(catalogs, export_lines=lines, export_files=catalogs.export_files.join(loaded, "export_id", "left_semi"))
+        return store_panel(PanelBuild(tables), job_dir(spark, csv_dir, "csv_panel"), job_dir(spark, csv_dir, "csv_rejected"))
 
 
 PANEL_SCHEMA = ("export_id bigint, stat_id bigint, line_no int, col_pos int, region string, code string, year int, "
@@ -168,7 +193,8 @@ def ranking_all_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked tables of every slice, stored partitioned by year (exports replaced as a whole)."""
     build = _build(spark, tables_dir)
     path = job_dir(spark, tables_dir, "ranking_all_slices")
-    storage.replace_groups(slices.ranked_slices(build.panel), path, build.tables.export_files.select("export_id"), ["year"])
+    storage.replace_groups(storage.with_export_bucket(slices.ranked_slices(build.panel)), path,
+                           storage.with_export_bucket(build.tables.export_files.select("export_id")), ["year", storage.EXPORT_BUCKET])
     return _read_ranking(spark, path)
 
 
@@ -260,15 +286,31 @@ def year_over_year_positional(spark: SparkSession, tables_dir: str, export_id: i
 
 # Boundaries.
 
+def store_layer(features: DataFrame, replaced: DataFrame, layer_path: str, quarantine_path: str,
+                key: str = boundaries.CODE_KEY) -> DataFrame:
+    """Store the map layer of ``features`` and those set aside, in place of the stored rows of ``replaced``; the stored layer."""
+    storage.replace_groups(boundaries.boundary_layer(features, key), layer_path, replaced, ["set_id"])
+    storage.replace_groups(boundaries.boundary_quarantine(features, key), quarantine_path, replaced, ["set_id"])
+    return _read_table(features.sparkSession, layer_path, "feature_id bigint, set_id bigint, code string, region_name string, "
+                                                          "geometry_type string, coordinates string")
+
+
 def boundary_layer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the feature layer keyed by code and the quarantined features; return the layer."""
     features = read_table(spark, tables_dir, "boundary_features")
-    layer_path = job_dir(spark, tables_dir, "boundary_layer")
-    ids = features.select("feature_id")
-    storage.replace_groups(boundaries.boundary_layer(features), layer_path, ids, ["set_id"])
-    storage.replace_groups(boundaries.boundary_quarantine(features), job_dir(spark, tables_dir, "boundary_quarantine"), ids, ["set_id"])
-    return _read_table(spark, layer_path, "feature_id bigint, set_id bigint, code string, region_name string, "
-                                          "geometry_type string, coordinates string")
+    return store_layer(features, features.select("feature_id"), job_dir(spark, tables_dir, "boundary_layer"),
+                       job_dir(spark, tables_dir, "boundary_quarantine"))
+
+
+def geojson_folder_layer(spark: SparkSession, geojson_dir: str, key: str = "CTPRVN_CD") -> DataFrame:
+    """Load a folder of GeoJSON files into the stored map layer, keyed by the property ``key``.
+
+    The number in a file's name is its boundary set; sets loaded before are replaced as a whole.
+    """
+    with storage.Staging(spark) as staging:
+        features = staging.add(read_boundary_features(spark, geojson_dir))
+        return store_layer(features, features.select("set_id"), job_dir(spark, geojson_dir, "geojson_layer"),
+                           job_dir(spark, geojson_dir, "geojson_quarantine"), key)
 
 
 def boundary_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators import audit, boundaries, change, headers, revisions, shares, slices
+from panelspark.operators import audit, boundaries, change, headers, revisions, rollup, series, shares, slices
 from panelspark.functions.text import with_decimal_text
 from panelspark.plans import storage, views
 from panelspark.plans.panel import PanelBuild
@@ -343,6 +343,15 @@ def panel_revision_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_merged(spark, path)
 
 
+def current_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged panel as ``panel_revision_merge`` last stored it, or stored now if it never was.
+
+    A slice of it reads the files of its statistic and year alone. Run ``panel_revision_merge`` when exports have been added.
+    """
+    path = job_dir(spark, tables_dir, "merged_panel")
+    return read_merged(spark, path) if storage.exists(spark, path) else panel_revision_merge(spark, tables_dir)
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return _read_table(spark, path, "stat_id bigint, region string, code string, year int, category string, value double, "
                                     "export_id bigint")
@@ -352,6 +361,38 @@ def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.revision_changes(revisions.merge_candidates(_build(spark, tables_dir).dated_panel))
 
 
+def panel_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past state of the merged panel, so that a report can be reproduced as of any moment."""
+    build = _build(spark, tables_dir)
+    arrivals = build.tables.export_files.select("export_id", "arrived_at")
+    return revisions.panel_versions(revisions.merge_candidates(build.dated_panel).join(arrivals, "export_id"))
+
+
+def panel_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years missing inside a region's merged series, and whether any download lists them."""
+    return series.series_gaps(_build(spark, tables_dir).values)
+
+
+def region_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long-run trend of every region's merged figures."""
+    return series.series_trends(merged_panel(spark, tables_dir))
+
+
+def province_rollup(spark: SparkSession, tables_dir: str, total_category: str = "전체 사고건수") -> DataFrame:
+    """District figures added up to provinces, for statistics whose third category is ``total_category``."""
+    build = _build(spark, tables_dir)
+    shares_of = rollup.share_statistics(build.tables.stat_tables, total_category)
+    figures = (revisions.merge_candidates(build.dated_panel).join(F.broadcast(shares_of), "stat_id")
+               .where(F.col("category").isin(total_category) | (F.col("category") == F.col("case_category"))).drop("case_category"))
+    return rollup.province_rollup(revisions.merge_current(figures), shares_of, build.tables.region_codes, total_category)
+
+
+def total_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every panel row's share of its export's published total, and whether the regions add up to it."""
+    build = _build(spark, tables_dir)
+    return rollup.total_share(build.panel, build.totals)
+
+
 def stale_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports none of whose figures are current, so they can be archived."""
     build = _build(spark, tables_dir)
@@ -387,21 +428,21 @@ def _merged_params(merged: DataFrame, stat_id, year, category):
 
 def merged_region_ranking(spark: SparkSession, tables_dir: str, stat_id: int | None = None,
                           year: int | None = None, category: str | None = None) -> DataFrame:
-    merged = merged_panel(spark, tables_dir)
+    merged = current_panel(spark, tables_dir)
     s, y, c = _merged_params(merged, stat_id, year, category)
     return views.merged_region_ranking(merged, s, y, c)
 
 
 def merged_heatmap_grid(spark: SparkSession, tables_dir: str, stat_id: int | None = None,
                         category: str | None = None) -> DataFrame:
-    merged = merged_panel(spark, tables_dir)
+    merged = current_panel(spark, tables_dir)
     s, _, c = _merged_params(merged, stat_id, None, category)
     return views.merged_heatmap_grid(merged, s, c)
 
 
 def merged_year_over_year(spark: SparkSession, tables_dir: str, stat_id: int | None = None,
                           year: int | None = None, category: str | None = None) -> DataFrame:
-    merged = merged_panel(spark, tables_dir)
+    merged = current_panel(spark, tables_dir)
     s, y, c = _merged_params(merged, stat_id, year, category)
     return views.merged_year_over_year(merged, s, y, c)
 
@@ -409,7 +450,7 @@ def merged_year_over_year(spark: SparkSession, tables_dir: str, stat_id: int | N
 def merged_choropleth_layer(spark: SparkSession, tables_dir: str, stat_id: int | None = None,
                             year: int | None = None, category: str | None = None,
                             set_id: int | None = None) -> DataFrame:
-    merged = merged_panel(spark, tables_dir)
+    merged = current_panel(spark, tables_dir)
     layer = _layer(spark, tables_dir)
     s, y, c = _merged_params(merged, stat_id, year, category)
     b = views.largest_boundary_set(layer) if set_id is None else set_id

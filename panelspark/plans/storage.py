@@ -45,6 +45,12 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 class Staging:
     """A folder of this process's own for the rows of one update, removed after it."""
 

@@ -11,14 +11,12 @@ import pandas as pd
 def _cell(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x) for x in v)
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
         return None
     if isinstance(v, (np.floating, float)):
         return float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
-    if v is pd.NaT:
-        return None
     return v
 
 

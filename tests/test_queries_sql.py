@@ -53,6 +53,11 @@ CASES = {
     "yoy_alignment_diffs": (jobs.yoy_alignment_diffs, "yoy_alignment_diffs"),
     "panel_revision_merge": (jobs.panel_revision_merge, "panel_revision_merge"),
     "revision_changes": (jobs.revision_changes, "revision_changes"),
+    "panel_versions": (jobs.panel_versions, "panel_versions"),
+    "panel_gaps": (jobs.panel_gaps, "panel_gaps"),
+    "region_trends": (jobs.region_trends, "region_trends"),
+    "province_rollup": (jobs.province_rollup, "province_rollup"),
+    "total_share": (jobs.total_share, "total_share"),
     "merged_region_ranking": (jobs.merged_region_ranking, "merged_region_ranking"),
     "merged_heatmap_grid": (jobs.merged_heatmap_grid, "merged_heatmap_grid"),
     "merged_year_over_year": (jobs.merged_year_over_year, "merged_year_over_year"),
@@ -66,6 +71,7 @@ CASES = {
 ODD_CASES = ["tidy_panel", "rejected_exports", "numbered_headers", "region_lookup",
              "unpivoted_cells", "export_profile", "alias_collisions", "formatted_values",
              "ranking_all_slices", "year_over_year_positional_all", "revision_changes",
+             "panel_versions", "panel_gaps", "region_trends", "province_rollup", "total_share",
              "boundary_layer_ingest", "panel_stream_ingest"]
 
 

@@ -195,12 +195,15 @@ def ranking_all_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_dir(spark, tables_dir, "ranking_all_slices")
     storage.replace_groups(storage.with_export_bucket(slices.ranked_slices(build.panel)), path,
                            storage.with_export_bucket(build.tables.export_files.select("export_id")), ["year", storage.EXPORT_BUCKET])
-    return _read_ranking(spark, path)
+    return read_ranking(spark, path)
 
 
-def _read_ranking(spark: SparkSession, path: str) -> DataFrame:
-    return _read_table(spark, path, "export_id bigint, year int, category string, line_no int, region string, code string, "
-                                    "value double, bar double, position int")
+RANKING_SCHEMA = ("export_id bigint, year int, category string, line_no int, region string, code string, value double, bar double, "
+                  "position int")
+
+
+def read_ranking(spark: SparkSession, path: str) -> DataFrame:
+    return _read_table(spark, path, RANKING_SCHEMA)
 
 
 def heatmap_all_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

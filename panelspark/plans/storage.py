@@ -7,6 +7,9 @@ them goes through the staging folder too, since it is read from the files being
 replaced. A partition that loses its last row gets a file without rows, since
 an overwrite leaves partitions alone that it has nothing for.
 
+Lost executors do no harm: partitions change only when all rows are written. Then Spark's driver swaps them one after the
+other. If it dies in that moment, load the exports concerned again.
+
 Partition columns are whole numbers. The list of touched partitions is small and is held by the driver.
 """
 
@@ -93,6 +96,11 @@ def _within(partitions: set[tuple], by: Sequence[str]) -> Column:
     return kept
 
 
+def same_partitions(stored: DataFrame, keys: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of ``stored`` in partitions that ``keys`` name, or near them; other files stay unread."""
+    return stored.where(_within(_partitions(keys, by), by))
+
+
 def _empty(spark: SparkSession, path: str, schema: StructType, by: Sequence[str], partitions: set[tuple]) -> None:
     nothing = spark.createDataFrame([], StructType([f for f in schema if f.name not in by]))
     for values in partitions:

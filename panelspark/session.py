@@ -24,10 +24,13 @@ DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # What a stream remembers lies on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
-OUTPUT_DIR_CONF = "panelspark.output.dir"
+# Spark's launcher passes on only settings that begin with "spark.".
+OUTPUT_DIR_CONF = "spark.panelspark.output.dir"
 
 _RUN_TOKEN = uuid.uuid4().hex[:12]
 
@@ -78,7 +81,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs store their tables.
 
-    ``panelspark.output.dir`` wins when set; otherwise a folder inside the
+    ``spark.panelspark.output.dir`` wins when set; otherwise a folder inside the
     checkpoint folder, private to this process.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
@@ -93,5 +96,6 @@ def job_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     Running a job twice over the same input writes to the same place, so a
     rerun exercises the upsert and resume paths rather than starting afresh.
     """
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    where = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    key = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:10]
     return f"{output_root(spark)}/{key}/{name}"

@@ -31,7 +31,7 @@ def spark():
     session = build_session(
         app_name="panelspark-tests", master="local[4]", shuffle_partitions=8,
         conf={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-              "panelspark.output.dir": f"{scratch}/output",
+              "spark.panelspark.output.dir": f"{scratch}/output",
               "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -1,8 +1,8 @@
 """Quality rules judged per document and per host, in built-in Spark SQL functions only.
 
-Each document is measured against text rules. Failures are then counted per host (a
-document's source) and the failure rates are shrunk towards the overall rate with a
-beta prior whose strength comes from how much the hosts really differ, so a host
+Each document is measured against text rules. The failures of each rule are then counted per host (a
+document's source) and their rates are shrunk towards the rule's overall rate with a
+beta prior. Its strength comes from how much the hosts differ beyond what chance alone does to hosts of their size, so a host
 with three documents is not condemned for two bad ones. A document is kept when it
 passes the rules itself and its host is not one where most documents fail.
 
@@ -31,6 +31,7 @@ MAX_SYMBOL_SHARE = 0.1
 MAX_DUPLICATE_LINE_SHARE = 0.3
 MAX_HOST_RATE = 0.5
 
+RULES = ["too_short", "repetitive", "symbols", "duplicate_lines", "failed"]  # the last one: any of them
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -83,42 +84,58 @@ def _measures(text: Column) -> Column:
             _repeat_words(words).alias("n_repeat_words"), F.size(x).alias("n_lines")))
 
     def judged(m: Column) -> Column:
-        base_failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
-        failed = (base_failed | (m["n_symbols"] > MAX_SYMBOL_SHARE * m["word_chars"])
-                  | (m["n_dup_lines"] > MAX_DUPLICATE_LINE_SHARE * m["n_lines"]))
-        return F.struct(*[m[c].alias(c) for c in COUNTS], base_failed.alias("base_failed"), failed.alias("failed"))
+        fails = [m["n_words"] < MIN_WORDS, 100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"],
+                 m["n_symbols"] > MAX_SYMBOL_SHARE * m["word_chars"], m["n_dup_lines"] > MAX_DUPLICATE_LINE_SHARE * m["n_lines"]]
+        return F.struct(*[m[c].alias(c) for c in COUNTS], (fails[0] | fails[1]).alias("base_failed"),
+                        *[fail.alias(rule) for rule, fail in zip(RULES, [*fails, fails[0] | fails[1] | fails[2] | fails[3]])])
 
     return _let(_let(split_words(text), counts), judged)
 
 
 def measured(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """``row`` (the document's columns), ``host``, the rule counts, ``base_failed`` and ``failed``."""
+    """``row`` (the document's columns), ``host``, the rule counts, ``base_failed`` and whether each of ``RULES`` fails."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(host_col).alias("host"),
                        _measures(F.coalesce(F.col(text_col), F.lit(""))).alias("m")).select("row", "host", "m.*")
 
 
+def prior_strength(documents: int, hosts: int, failures: int, squares: float) -> float:
+    """How many documents the overall rate weighs in a host's own; ``squares`` sums failures² / documents over hosts.
+
+    Hosts of equal quality still differ by chance: their squared distances from the mean, each weighing
+    its documents, add up to one binomial variance per host. What exceeds that is the share of variance between hosts.
+    """
+    if not 0 < failures < documents or documents <= hosts:
+        return float(max(documents, 1))
+    mean = failures / documents
+    variances = (squares - documents * mean * mean) / (mean * (1 - mean))
+    between = (variances - (hosts - 1)) / (documents - hosts)
+    return min(max(1 / between - 1, 1.0), float(documents)) if between > 0 else float(documents)
+
+
 def host_verdicts(scores: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """Per host: documents, failures, the shrunk ``host_rate`` and whether the host is kept.
+    """Per host: its documents, each rule's failures and shrunk rate (``host_rate`` for any rule), and whether the host is kept.
 
-    ``scores`` needs ``host`` and ``failed``. The prior matches the mean and the
-    spread of the hosts' own rates, each host weighing as many documents as it has.
+    ``scores`` needs ``host``, ``failed``, and those other ``RULES`` that are to be reported. A host is dropped if a shrunk rate is
+    above ``max_rate``.
     """
     ensure_checkpoint_dir(scores.sparkSession)
-    hosts = (scores.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"),
-                                        F.sum(F.col("failed").cast("long")).alias("host_failed")).checkpoint())
-    total = hosts.agg(F.sum("host_docs").alias("n"), F.sum("host_failed").alias("k"),
-                      F.sum(F.col("host_failed") * F.col("host_failed") / F.col("host_docs")).alias("squares")).first()
-    n = total["n"] or 1
-    mean = (total["k"] or 0) / n
-    spread = max((total["squares"] or 0) / n - mean * mean, 1e-6)
-    strength = max(mean * (1 - mean) / spread - 1, 1.0)
-    rate = (F.col("host_failed") + mean * strength) / (F.col("host_docs") + strength)
-    return hosts.withColumn("host_rate", rate).withColumn("host_kept", F.col("host_rate") <= max_rate)
+    rules = [rule for rule in RULES if rule in scores.columns]
+    hosts = scores.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"), *[F.count_if(r).alias(f"host_{r}") for r in rules]).checkpoint()
+    total = hosts.agg(F.count(F.lit(1)).alias("hosts"), F.coalesce(F.sum("host_docs"), F.lit(0)).alias("docs"),
+                      *[F.coalesce(F.sum(f"host_{r}"), F.lit(0)).alias(r) for r in rules],
+                      *[F.coalesce(F.sum(F.col(f"host_{r}") * F.col(f"host_{r}") / F.col("host_docs")), F.lit(0.0)).alias(f"squares_{r}")
+                        for r in rules]).first()
+    rates = {}
+    for rule in rules:
+        strength = prior_strength(total["docs"], total["hosts"], total[rule], total[f"squares_{rule}"])
+        mean = total[rule] / max(total["docs"], 1)
+        rates["host_rate" if rule == "failed" else f"{rule}_rate"] = (F.col(f"host_{rule}") + mean * strength) / (F.col("host_docs") + strength)
+    return hosts.withColumns(rates).withColumn("host_kept", F.array_max(F.array(*rates)) <= max_rate)
 
 
 def with_verdict(scores: DataFrame, hosts: DataFrame) -> DataFrame:
     """``scores`` with the host's figures and ``kept``."""
-    verdicts = hosts.withColumnRenamed("host", "_host")
+    verdicts = hosts.select(F.col("host").alias("_host"), "host_rate", "host_kept")
     return (scores.join(verdicts, F.col("host").eqNullSafe(F.col("_host")), "left").drop("_host")
             .withColumn("kept", ~F.col("failed") & F.col("host_kept")))
 
@@ -127,7 +144,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     """One row per document: its id, rule counts, its host's shrunk failure rate, and whether it is kept."""
     ensure_checkpoint_dir(docs.sparkSession)
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(host_col).alias("source"))
-    scores = (measured(narrow).select(F.col("row.id").alias(id_col), "host", *COUNTS, "base_failed", "failed")
+    scores = (measured(narrow).select(F.col("row.id").alias(id_col), "host", *COUNTS, "base_failed", *RULES)
               .checkpoint())  # read twice, and a small part of the texts' size
     return with_verdict(scores, host_verdicts(scores)).select(
         id_col, *COUNTS, "base_failed", "kept", "host", "failed", "host_rate")

@@ -36,6 +36,8 @@ CUT_EVERY = 12  # a cut is proposed after this many bytes on average, and taken
 CUT_APART = 10  # where none was proposed this many bytes before
 LEAST_CHUNK = 20
 LEAST_MATCH = 36
+SIZE_BITS = 12  # a chunk's start and size travel as one number; a size only has to tell if it reaches LEAST_MATCH
+MOST_SIZE = (1 << SIZE_BITS) - 1
 
 # A pseudo-random number for each byte value.
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
@@ -105,21 +107,39 @@ def common_passages(text: bytes, other: bytes, shift: int, min_words: int) -> li
     return found
 
 
+def passages(text: bytes, other: bytes, shifts: list[dict], min_words: int) -> list[tuple[int, int, int]]:
+    """The passages along all ``shifts``, each stretch of ``text`` once.
+
+    The shifts with most in common come first. One whose matched chunks, from ``first`` to ``last``, all lie inside a passage
+    already found is not compared: in a text of equal lines every line matches every other.
+    """
+    found: list[tuple[int, int, int]] = []
+    covered: list[tuple[int, int]] = []
+    spaces = np.flatnonzero(np.frombuffer(b" " + text, dtype=np.uint8) == 32)
+    for shift in sorted(shifts, key=lambda x: (-x["size"], abs(x["shift"]), x["shift"])):
+        if any(start <= shift["first"] and shift["last"] < end for start, end in covered):
+            continue
+        for start, at, words in common_passages(text, other, shift["shift"], min_words):
+            found.append((start, at, words))
+            covered.append((int(spaces[start]), int(spaces[start + words]) if start + words < len(spaces) else len(text)))
+    return found
+
+
 def _chunk_rows(docs: DataFrame, run_words: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [chunks(plain(t), run_words) for t in utf8(batch, "text")]
             if found:
                 ids = np.repeat(np.array(batch.column(0).to_pylist(), dtype=np.int64), [len(f[0]) for f in found])
-                columns = [np.concatenate([f[i] for f in found]) for i in range(3)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (columns[0], ids, *columns[1:])],
-                                                 ["digest", "id", "start", "size"])
+                digests, starts, sizes = (np.concatenate([f[i] for f in found]) for i in range(3))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (digests, ids, starts << SIZE_BITS | np.minimum(sizes, MOST_SIZE))],
+                                                 ["digest", "id", "place"])
 
-    return docs.mapInArrow(cut, "digest long, id long, start long, size long")
+    return docs.mapInArrow(cut, "digest long, id long, place long")
 
 
 def _later_occurrences(rows: DataFrame) -> DataFrame:
-    """Chunks that a document of smaller id holds too: ``id, owner, shift, size``.
+    """Chunks that a document of smaller id holds too: ``id, owner, shift, size`` and ``start``.
 
     Each one is paired with the first holder and with the one just before it, since
     the first may hold an edited form of the passage.
@@ -128,7 +148,8 @@ def _later_occurrences(rows: DataFrame) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, owner, place, before, before_place = None, 0, 0, 0, 0
         for batch in batches:
-            digest, ids, start, size = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
+            digest, ids, packed = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            start, size = packed >> SIZE_BITS, packed & MOST_SIZE
             if not len(digest):
                 continue
             fresh = np.concatenate(([digest[0] != last], digest[1:] != digest[:-1]))
@@ -140,11 +161,11 @@ def _later_occurrences(rows: DataFrame) -> DataFrame:
             from_near = ~fresh & (near != ids) & (near != first)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate((x[from_first], y[from_near]))) for x, y in
-                 ((ids, ids), (first, near), (start - first_at, start - near_at), (size, size))],
-                ["id", "owner", "shift", "size"])
+                 ((ids, ids), (first, near), (start - first_at, start - near_at), (size, size), (start, start))],
+                ["id", "owner", "shift", "size", "start"])
 
-    return (rows.repartition("digest").sortWithinPartitions("digest", "id", "start")
-            .mapInArrow(match, "id long, owner long, shift long, size long"))
+    return (rows.repartition("digest").sortWithinPartitions("digest", "id", "place")
+            .mapInArrow(match, "id long, owner long, shift long, size long, start long"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -155,8 +176,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    shifts = (_later_occurrences(_chunk_rows(texts, min_words * 3 // 4)).groupBy("id", "owner", "shift").agg(F.sum("size").alias("size"))
-              .where(F.col("size") >= LEAST_MATCH).groupBy("id", "owner").agg(F.collect_list("shift").alias("shifts")).checkpoint())
+    shifts = (_later_occurrences(_chunk_rows(texts, min_words * 3 // 4)).groupBy("id", "owner", "shift")
+              .agg(F.sum("size").alias("size"), F.min("start").alias("first"), F.max("start").alias("last"))
+              .where(F.col("size") >= LEAST_MATCH).groupBy("id", "owner")
+              .agg(F.collect_list(F.struct("size", "shift", "first", "last")).alias("shifts")).checkpoint())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +187,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for doc_id, owner, moved, text, other in zip(*(batch.column(i).to_pylist() for i in range(3)),
                                                          utf8(batch, "text"), utf8(batch, "owner_text")):
                 text, other = plain(text), plain(other)
-                rows += [(doc_id, owner, *passage) for shift in moved for passage in common_passages(text, other, shift, min_words)]
+                rows += [(doc_id, owner, *passage) for passage in passages(text, other, moved, min_words)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(5)], names)
 
     names = [id_col, f"other_{id_col}", "start", "other_start", "n_words"]

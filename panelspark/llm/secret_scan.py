@@ -61,11 +61,9 @@ def _searchable(rule: Rule) -> re.Pattern:
 class TrigramIndex:
     """Sorted positions of the texts that hold each of the given trigrams."""
 
-    def __init__(self, texts: list[bytes], wanted: list[str]):
+    def __init__(self, texts: list[bytes], wanted: list[str], slot: np.ndarray):
+        """``slot`` gives each three bytes their place in ``wanted``, from 1, or 0."""
         self.size = len(texts)
-        codes = np.array([int.from_bytes(t.encode(), "big") for t in wanted], dtype=np.uint32)
-        slot = np.zeros(1 << 24, dtype=np.uint8)
-        slot[codes] = np.arange(1, len(codes) + 1)
         lists: list[list[int]] = [[] for _ in wanted]
         for at, text in enumerate(texts):
             if len(text) > 2:
@@ -88,12 +86,12 @@ class Scanner:
     def __init__(self, rules: Sequence[Rule] = RULES):
         self.rules = [(order, rule, _searchable(rule), trigram_query(rule.pattern)) for order, rule in enumerate(rules)]
         self.wanted = sorted({t for *_, query in self.rules for clause in query for s in clause for t in trigrams(s)})
-        if len(self.wanted) > 255 or any(not t.isascii() for t in self.wanted):
-            raise ValueError("rules may name up to 255 mandatory trigrams, all of them ASCII")
+        self.slot = np.zeros(1 << 24, dtype=np.int32)
+        self.slot[[int.from_bytes(t.encode(), "big") for t in self.wanted]] = np.arange(1, len(self.wanted) + 1)
 
     def spans(self, texts: list[bytes]) -> list[list[tuple[int, int, int, str]]]:
         """Per text its secrets as (start, rule order, end, kind), sorted; offsets count code points."""
-        index = TrigramIndex(texts, self.wanted)
+        index = TrigramIndex(texts, self.wanted, self.slot)
         found: list[list[tuple[int, int, int, str]]] = [[] for _ in texts]
         decoded: dict[int, str] = {}
         for order, rule, search, query in self.rules:

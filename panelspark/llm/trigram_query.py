@@ -66,8 +66,9 @@ def _walk(items) -> Query:
 
 def trigram_query(pattern: str) -> Query:
     """The clauses that every match of ``pattern`` satisfies."""
-    return _walk(_parser.parse(pattern))
+    return [clause for clause in _walk(_parser.parse(pattern)) if all(map(trigrams, clause))]
 
 
 def trigrams(literal: str) -> list[str]:
-    return [literal[i:i + 3] for i in range(len(literal) - 2)]
+    """Three characters each; those beyond ASCII are left out, since their other case has other bytes."""
+    return [t for t in (literal[i:i + 3] for i in range(len(literal) - 2)) if t.isascii()]

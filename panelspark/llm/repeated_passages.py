@@ -20,6 +20,7 @@ left alone; rows of one id are one document; an empty table gives an empty resul
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,6 +78,17 @@ def plain(text: bytes) -> bytes:
     return b" ".join(text.lower().split())
 
 
+def _compressed(texts: DataFrame) -> DataFrame:
+    """``id`` and the plain text of each row, compressed once for all the shuffles that it goes through."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([zlib.compress(plain(t)) for t in utf8(batch, "text")], pa.binary())],
+                                             ["id", "text"])
+
+    return texts.select("id", "text").mapInArrow(pack, "id long, text binary")
+
+
 def common_passages(text: bytes, other: bytes, shift: int, min_words: int) -> list[tuple[int, int, int]]:
     """The passages of plain ``text`` that plain ``other`` holds ``shift`` bytes earlier.
 
@@ -186,13 +198,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             rows = []
             for doc_id, owner, moved, text, other in zip(*(batch.column(i).to_pylist() for i in range(3)),
                                                          utf8(batch, "text"), utf8(batch, "owner_text")):
-                text, other = plain(text), plain(other)
+                text, other = zlib.decompress(text), zlib.decompress(other)
                 rows += [(doc_id, owner, *passage) for passage in passages(text, other, moved, min_words)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(5)], names)
 
     names = [id_col, f"other_{id_col}", "start", "other_start", "n_words"]
-    later = texts.join(few(shifts.select("id").distinct()), "id", "left_semi")
-    owners = (texts.join(few(shifts.select(F.col("owner").alias("id")).distinct()), "id", "left_semi")
+    later = _compressed(texts.join(few(shifts.select("id").distinct()), "id", "left_semi"))
+    owners = (_compressed(texts.join(few(shifts.select(F.col("owner").alias("id")).distinct()), "id", "left_semi"))
               .select(F.col("id").alias("owner"), F.col("text").alias("owner_text")))
     return (shifts.join(later, "id").join(owners, "owner").select("id", "owner", "shifts", "text", "owner_text")
             .mapInArrow(compare, ", ".join(f"`{n}` long" for n in names)).distinct())

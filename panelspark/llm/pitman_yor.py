@@ -7,7 +7,11 @@ it lies a uniform distribution over the vocabulary and one unknown word.
 Who sits where is sampled by Gibbs. Given the contexts' tables and the words' parent probabilities, pairs of
 neighbouring words don't depend on each other, so a sweep draws the tables of any number of pairs in parallel and then
 sums them up per context and per word. The first customers of a pair are seated singly, later ones in
-groups of up to a sixteenth of those before them.
+groups of up to a sixteenth of those before them. Every draw depends on the pair and the sweep alone, so that reruns agree
+however the rows are dealt.
+
+A text is scored with probabilities averaged over the seatings of the last sweeps: a pair's own share, its context's
+weight for the parent and the word's probability there are each averaged.
 
 Most pairs occur once and always have one table. They are only counted, per context and per word; what a
 training text holds and no table names is known to have occurred once. Only those that a held-out text
@@ -32,13 +36,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.stored import stored
-from panelspark.llm.words import hashed_words, utf8, windows
+from panelspark.llm.words import hashed_words, mix, utf8, windows
 
 DISCOUNT, STRENGTH = 0.75, 1.0
-BURN_IN, SAMPLES = 5, 4
+BURN_IN, SAMPLES = 3, 4
 HEAD_WORDS, HEAD_PAIRS = 1 << 20, 1 << 23
-BROADCAST_WORDS = 1 << 21
+TABLE_BYTES = 64 << 20  # of the words' state that tasks get whole; a larger one is joined
 FLUSH_TOKENS = 2_000_000
+FLUSH_PAIRS = 1 << 19
 END = 1
 RARE = ["n", "word", "context", "pair", "count", "p", "customers", "backoff", "own"]
 
@@ -58,21 +63,53 @@ def pair_ids(words: np.ndarray) -> np.ndarray:
     return windows(np.concatenate(([END], words)).view(np.uint64), 2).view(np.int64)
 
 
-def seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables taken by each dish's customers, where a new table weighs ``new``."""
+def uniform(keys: np.ndarray, step: int) -> np.ndarray:
+    """A number from 0 to 1 for each key and step."""
+    return (mix(keys ^ mix(np.array([step], dtype=np.uint64))) >> np.uint64(11)) * 2.0 ** -53
+
+
+def binomial(trials: np.ndarray, chance: np.ndarray, keys: np.ndarray, step: int) -> np.ndarray:
+    """Successes among ``trials``, by inverting the distribution; by a rounded normal one where over 30 are expected."""
+    u, mean = uniform(keys, step), trials * chance
+    z = np.sqrt(-2 * np.log1p(-u)) * np.cos(2 * np.pi * uniform(~keys, step))
+    found = np.where(mean > 30, np.clip(np.rint(mean + z * np.sqrt(mean * (1 - chance))), 0, trials), 0)
+    left, k = np.flatnonzero(mean <= 30), 0
+    odds = chance / (1 - chance)
+    part = (1 - chance) ** trials
+    below = part.copy()
+    while len(left := left[(u[left] >= below[left]) & (trials[left] > k)]):
+        part[left] *= (trials[left] - k) / (k + 1) * odds[left]
+        below[left] += part[left]
+        k += 1
+        found[left] = k
+    return found
+
+
+def seat(customers: np.ndarray, new: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Tables taken by each dish's customers, where a new table weighs ``new``; ``keys`` decide the draws."""
     tables = np.ones(len(customers))
     left, seated = np.flatnonzero(customers > 1), 1
     while len(left):
         group = max(1, seated // 16)
         chance = new[left] / (seated - DISCOUNT * tables[left] + new[left])
-        tables[left] += rng.binomial(np.minimum(customers[left] - seated, group), chance)
+        if group == 1:
+            tables[left] += uniform(keys[left], seated) < chance
+        else:
+            tables[left] += binomial(np.minimum(customers[left] - seated, group), chance, keys[left], seated)
         seated += group
         left = left[customers[left] > seated]
     return tables
 
 
+def draw_keys(ids: np.ndarray, sweep: int) -> np.ndarray:
+    return mix(ids.view(np.uint64) ^ mix(np.array([sweep + 1], dtype=np.uint64)))
+
+
 def _counted(texts: DataFrame) -> DataFrame:
-    """Pairs of neighbouring words: ``context, word, n`` (in training texts) and whether a held-out text has it."""
+    """Pairs of neighbouring words: ``context, word, n`` (in training texts) and whether a held-out text has it.
+
+    Each task counts its own texts first. Pairs of one context leave it side by side, which compresses best.
+    """
 
     def summed(texts: list[np.ndarray], held_out: list[bool]) -> pa.RecordBatch:
         words = np.concatenate(texts)
@@ -82,8 +119,10 @@ def _counted(texts: DataFrame) -> DataFrame:
         starts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
         held = np.add.reduceat(np.repeat(held_out, [len(t) for t in texts])[order].astype(np.int64), starts)
         first = order[starts]
+        context = before(words)[first]
+        near = np.argsort(context)
         return pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (before(words)[first], words[first], np.diff(starts, append=len(pairs)) - held, held > 0)],
+            [pa.array(x[near]) for x in (context, words[first], np.diff(starts, append=len(pairs)) - held, held > 0)],
             ["context", "word", "n", "held"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +139,7 @@ def _counted(texts: DataFrame) -> DataFrame:
             yield summed(words, held)
 
     counted = texts.select("held_out", "text").mapInArrow(count, "context long, word long, n long, held boolean")
-    return counted.groupBy("context", "word").agg(F.sum("n").alias("n"), F.max("held").alias("held"))
+    return counted.repartition("context", "word").groupBy("context", "word").agg(F.sum("n").alias("n"), F.max("held").alias("held"))
 
 
 def _split(counted: DataFrame) -> DataFrame:
@@ -156,25 +195,68 @@ def _backoff(tables, customers):
     return (STRENGTH + DISCOUNT * tables) / (STRENGTH + customers)
 
 
-def _seated(pairs: DataFrame, words: DataFrame, draws: int, small: bool) -> DataFrame:
-    """``pairs`` with ``tables``, the mean of some draws, and ``own``."""
+class Known(NamedTuple):
+    """The words' state as arrays sorted by id; ``new`` and ``p`` have a row for each of some sweeps."""
+
+    ids: np.ndarray
+    customers: np.ndarray
+    new: np.ndarray
+    p: np.ndarray
+
+
+def _drawn(pairs: DataFrame, words: DataFrame, sweeps: list[int], small: bool, last: bool) -> DataFrame:
+    """Seat the customers of ``pairs`` in each of ``sweeps``, from the states that ``words`` has for them.
+
+    The ``last`` time this gives the pairs with ``own``, their mean share; else each word's tables ``t`` as a context and ``s``
+    as the word served.
+    """
+    states = range(1, len(sweeps) + 1) if last else [-1]
+    state = words.select(F.col("word").alias("id"), F.col("n").alias("customers"),
+                         *[(STRENGTH + DISCOUNT * F.element_at("tables", i)).cast("float").alias(f"new{k}") for k, i in enumerate(states)],
+                         *[F.element_at("p", i).alias(f"p{k}") for k, i in enumerate(states)])
+    table = None
+    if small:
+        ids, customers, *rest = _sorted(state)
+        table = pairs.sparkSession.sparkContext.broadcast(Known(ids, customers, np.stack(rest[:len(sweeps)]), np.stack(rest[len(sweeps):])))
+    else:
+        of, after = state.alias("of"), state.alias("after")
+        pairs = (pairs.join(of, F.col("word") == F.col("of.id")).join(after, F.col("context") == F.col("after.id"))
+                 .select("context", "word", "n", "after.customers", *[F.col(f"after.new{k}").cast("double") * F.col(f"of.p{k}") for k in range(len(sweeps))]))
+
+    def seated(held: list[tuple]) -> pa.RecordBatch:
+        context, word, n, *joined = (np.concatenate(x) for x in zip(*held))
+        if table is None:
+            customers, *new = joined
+            ids, at = np.unique(np.concatenate((context, word)), return_inverse=True)
+        else:
+            known = table.value
+            ids, at = known.ids, find(known.ids, np.concatenate((context, word)))[0]
+            customers = known.customers[at[:len(n)]]
+            new = [a[at[:len(n)]].astype(float) * b[at[len(n):]] for a, b in zip(known.new, known.p)]
+        keys = windows(np.stack((context, word), 1).reshape(-1).view(np.uint64), 2)[::2]
+        tables = [seat(n, x, draw_keys(keys, sweep)) for x, sweep in zip(new, sweeps)]
+        if last:
+            own = (n - DISCOUNT * sum(tables) / len(tables)) / (STRENGTH + customers)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (context, word, n, own.astype(np.float32))], ["context", "word", "n", "own"])
+        sums = [np.bincount(x, tables[0], len(ids)) for x in (at[:len(n)], at[len(n):])]
+        some = (sums[0] > 0) | (sums[1] > 0)
+        return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, *sums)], ["id", "t", "s"])
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            if batch.num_rows:
-                n, new, customers = (batch.column(i).to_numpy() for i in (2, 3, 4))
-                rng = np.random.default_rng((batch.column(0)[0].as_py() ^ batch.column(1)[0].as_py()) & 0xFFFFFFFF)
-                tables = sum(seat(n, new, rng) for _ in range(draws)) / draws
-                own = (n - DISCOUNT * tables) / (STRENGTH + customers)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables.astype(np.float32)), pa.array(own.astype(np.float32))],
-                                                 ["context", "word", "n", "tables", "own"])
-
-    known = words.select(F.col("word").alias("id"), F.col("n").alias("customers"), "tables", "p")
-    known = F.broadcast(known) if small else known
-    after, of = known.alias("after"), known.alias("of")
-    return (pairs.join(of, F.col("word") == F.col("of.id")).join(after, F.col("context") == F.col("after.id"))
-            .select("context", "word", "n", ((STRENGTH + DISCOUNT * F.col("after.tables")) * F.col("of.p")).alias("new"), "after.customers")
-            .mapInArrow(draw, "context long, word long, n long, tables float, own float"))
+            held.append(tuple(c.to_numpy() for c in batch.columns))
+            size += batch.num_rows
+            if size >= FLUSH_PAIRS:
+                yield seated(held)
+                held, size = [], 0
+        if size:
+            yield seated(held)
+
+    drawn = stored(pairs.mapInArrow(draw, "context long, word long, n long, own float" if last else "id long, t double, s double"))
+    if table is not None:
+        table.destroy()
+    return drawn
 
 
 def train(texts: DataFrame) -> Model:
@@ -185,40 +267,45 @@ def train(texts: DataFrame) -> Model:
             .where("n > 0"))
     known = sums.agg(F.count(F.lit(1)).alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     tokens, vocabulary = known["n"], known["types"]
-    base = stored(sums.where("n > 1 or held").select("word", "n", F.col("served").alias("served_once"), F.col("tables").alias("tables_once")))
-    kept = base.count()
-    once, small = vocabulary - kept, kept <= BROADCAST_WORDS  # a word that occurred once has one table everywhere
-    new = (STRENGTH + DISCOUNT * vocabulary) / (vocabulary + 1)
     customers = float(max(tokens, 1))
-    words = base.select("word", "n", ((F.col("n") + F.col("tables_once")) / 2).alias("tables"), (F.col("n") / customers).alias("p"))
-
-    def parent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                served = np.rint(batch.column(3).to_numpy()).astype(np.int64)
-                rng = np.random.default_rng(batch.column(0)[0].as_py() & 0xFFFFFFFF)
-                tables = sum(seat(served, np.full(len(served), new), rng) for _ in range(SAMPLES)) / SAMPLES
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], ["word", "n", "tables", "served", "parent_tables"])
-
-    for sweep in range(BURN_IN + 1):
-        seated = _seated(pairs, words, SAMPLES if sweep == BURN_IN else 1, small)
-        if sweep == BURN_IN:
-            seated = stored(seated)
-        none = F.lit(0.0)
-        taken = F.col("tables").cast("double")
-        drawn = (seated.select(F.explode(F.array(F.struct(F.col("context").alias("id"), taken.alias("t"), none.alias("s")),
-                                                 F.struct(F.col("word").alias("id"), none.alias("t"), taken.alias("s")))).alias("x"))
-                 .groupBy("x.id").agg(F.sum("x.t").alias("t"), F.sum("x.s").alias("s")))
-        state = stored(base.join(drawn, F.col("word") == F.col("id"), "left")
-                       .select("word", "n", (F.col("tables_once") + F.coalesce("t", none)).alias("tables"),
-                               (F.col("served_once") + F.coalesce("s", none)).alias("served"))
-                       .mapInArrow(parent, "word long, n long, tables double, served double, parent_tables double"))
-        total = state.agg(F.coalesce(F.sum("served"), none).alias("served"), F.coalesce(F.sum("parent_tables"), none).alias("tables")).first()
+    # tables and p: the state after each sweep from the last of the burn-in on
+    words = stored(sums.where("n > 1 or held").select(
+        "word", "n", F.col("served").alias("served_once"), F.col("tables").alias("tables_once"),
+        F.array(((F.col("n") + F.col("tables")) / 2).cast("float")).alias("tables"), F.array((F.col("n") / customers).cast("float")).alias("p")))
+    kept = words.count()
+    once = vocabulary - kept  # a word that occurred once has one table everywhere
+    small = kept * (16 + 8 * SAMPLES) <= TABLE_BYTES
+    new = (STRENGTH + DISCOUNT * vocabulary) / (vocabulary + 1)
+    once_p, unknown_p = [], []
+    for sweep in range(BURN_IN + SAMPLES):
+
+        def parent(batches: Iterator[pa.RecordBatch], new: float = new, sweep: int = sweep) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                served = np.rint(batch.column(1).to_numpy()).astype(np.int64)
+                tables = seat(served, np.full(len(served), new), draw_keys(batch.column(0).to_numpy(), sweep))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], ["word", "served", "taken", "was", "parent_tables"])
+
+        drawn = _drawn(pairs, words, [sweep], small, False).groupBy("id").agg(F.sum("t").alias("t"), F.sum("s").alias("s"))
+        was = F.struct("n", "served_once", "tables_once", "tables", "p")
+        state = stored(words.join(drawn, F.col("word") == F.col("id"), "left")
+                       .select("word", (F.col("served_once") + F.coalesce("s", F.lit(0.0))).alias("served"),
+                               (F.col("tables_once") + F.coalesce("t", F.lit(0.0))).alias("taken"), was.alias("was"))
+                       .mapInArrow(parent, "word long, served double, taken double, was struct<n:long,served_once:long,tables_once:long,"
+                                           "tables:array<float>,p:array<float>>, parent_tables double"))
+        total = state.agg(F.coalesce(F.sum("served"), F.lit(0.0)).alias("served"), F.coalesce(F.sum("parent_tables"), F.lit(0.0)).alias("tables")).first()
         customers = STRENGTH + total["served"] + once
         new = (STRENGTH + DISCOUNT * (total["tables"] + once)) / (vocabulary + 1)
-        words = state.select("word", "n", "tables", ((F.col("served") - DISCOUNT * F.col("parent_tables") + new) / customers).alias("p"))
-    return Model(words.select("word", "n", "p", _backoff(F.col("tables"), F.col("n")).alias("backoff")),
-                 seated.select("context", "word", "n", "own"), tokens, vocabulary, (1 - DISCOUNT + new) / customers, new / customers)
+        p = (F.col("served") - DISCOUNT * F.col("parent_tables") + new) / customers
+        now = {"tables": F.array(F.col("taken").cast("float")), "p": F.array(p.cast("float"))}
+        words = state.select("word", "was.n", "was.served_once", "was.tables_once",
+                             *[(F.concat(f"was.{c}", x) if sweep >= BURN_IN else x).alias(c) for c, x in now.items()])
+        if sweep >= BURN_IN:
+            once_p.append((1 - DISCOUNT + new) / customers)
+            unknown_p.append(new / customers)
+    seated = _drawn(pairs, words, list(range(BURN_IN, BURN_IN + SAMPLES)), small, True)
+    mean = {c: sum(F.element_at(c, i + 2).cast("double") for i in range(SAMPLES)) / SAMPLES for c in ("tables", "p")}
+    return Model(words.select("word", "n", mean["p"].alias("p"), _backoff(mean["tables"], F.col("n")).alias("backoff")), seated,
+                 tokens, vocabulary, sum(once_p) / SAMPLES, sum(unknown_p) / SAMPLES)
 
 
 def _keyed(pairs: DataFrame) -> DataFrame:

@@ -28,3 +28,18 @@ def lookup_regions(lines: DataFrame, aliases: DataFrame, codes: DataFrame,
                .drop("_alias", "_canonical"))
     return (renamed.join(code_map, F.col("region") == F.col("_region"), "left")
             .drop("_region"))
+
+
+def codes_in_force(figures: DataFrame, periods: DataFrame) -> DataFrame:
+    """``figures`` with ``code``, the one in force on the last day of their year, and ``latest_code``, the one they came with.
+
+    ``periods`` are a register's rows: ``valid_from`` is the first day, ``valid_to`` the first day after; null leaves that side open.
+    Where periods overlap, the one that began last counts. A region's few periods travel as one array, so that the join keeps
+    one row per figure. A year that no period covers has no code.
+    """
+    register = periods.where(F.col("region_name").isNotNull()).groupBy(F.col("region_name").alias("region")).agg(
+        F.collect_list(F.struct("valid_from", "period_id", "code", "valid_to")).alias("periods"))
+    day = F.make_date("year", F.lit(12), F.lit(31))
+    holding = F.filter("periods", lambda p: (p.valid_from.isNull() | (p.valid_from <= day)) & (p.valid_to.isNull() | (p.valid_to > day)))
+    return (figures.withColumnRenamed("code", "latest_code").join(register, "region", "left")
+            .withColumn("code", F.array_max(holding).code).drop("periods"))

@@ -1,11 +1,11 @@
-"""Yearly series of one region's figures: their gaps and their trend.
+"""Yearly series of one region's figures: their gaps, their trend and figures out of line with the rest.
 
 A series is all figures of one statistic, region and category. Its length is the number of calendar years covered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SERIES = ["stat_id", "region", "category"]
@@ -39,3 +39,30 @@ def series_trends(merged: DataFrame) -> DataFrame:
     return (merged.groupBy(*SERIES, "code")
             .agg(F.count(F.lit(1)).alias("n_years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
                  F.regr_slope("value", F.col("year").cast("double")).alias("slope")))
+
+
+def _median(values: Column) -> Column:
+    """The middle of an array that isn't empty; of an even number of values, the mean of the middle two."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.element_at(ordered, ((n + 1) / 2).cast("int")) + F.element_at(ordered, (n / 2).cast("int") + 1)) / 2
+
+
+def series_outliers(merged: DataFrame, limit: float = 3.5, least_figures: int = 5) -> DataFrame:
+    """Figures whose distance from their series' median is far beyond the usual one.
+
+    ``score`` is 0.6745 times the distance over the median distance, which for normally distributed figures counts standard
+    deviations; one wrong figure can't hide itself by shifting a mean. Where most figures are equal, the usual distance is 0:
+    then every other figure is reported, without a score. ``sets_scale`` marks the largest figure of a statistic's year and
+    category, which the bars of that slice are scaled to.
+    """
+    found = (merged.groupBy(*SERIES).agg(F.collect_list(F.struct("year", "value", "export_id")).alias("figures"))
+             .where(F.size("figures") >= least_figures)
+             .withColumn("median", _median(F.col("figures.value")))
+             .withColumn("mad", _median(F.transform("figures", lambda f: F.abs(f.value - F.col("median")))))
+             .select(*SERIES, "median", "mad", F.inline("figures")))
+    distance = F.abs(F.col("value") - F.col("median"))
+    scored = found.withColumn("score", F.when(F.col("mad") > 0, 0.6745 * distance / F.col("mad")))
+    outliers = scored.where((F.col("score") > limit) | ((F.col("mad") == 0) & (distance > 0)))
+    largest = merged.groupBy("stat_id", "year", "category").agg(F.max("value").alias("largest"))
+    return outliers.join(largest, ["stat_id", "year", "category"]).select(
+        *SERIES, "year", "value", "export_id", "median", "mad", "score", (F.col("value") == F.col("largest")).alias("sets_scale"))

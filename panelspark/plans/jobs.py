@@ -16,7 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators import audit, boundaries, change, headers, revisions, rollup, series, shares, slices
+from panelspark.operators import audit, boundaries, change, headers, regions, revisions, rollup, series, shares, slices
 from panelspark.functions.text import with_decimal_text
 from panelspark.plans import storage, views
 from panelspark.plans.panel import PanelBuild
@@ -381,6 +381,20 @@ def region_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.series_trends(merged_panel(spark, tables_dir))
 
 
+def figure_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged figures far out of line with their region's own series, such as misprints that flatten a slice's bars.
+
+    Reads the stored merged panel (see ``current_panel``), once for the series and once for the slices.
+    """
+    return series.series_outliers(current_panel(spark, tables_dir))
+
+
+def codes_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every merged figure with its region's code in its own year, to match registers and maps of that time."""
+    figures = regions.codes_in_force(merged_panel(spark, tables_dir), read_table(spark, tables_dir, "region_code_periods"))
+    return figures.select("stat_id", "region", "year", "category", "value", "code", "latest_code")
+
+
 def province_rollup(spark: SparkSession, tables_dir: str, total_category: str = "전체 사고건수") -> DataFrame:
     """District figures added up to provinces, for statistics whose third category is ``total_category``."""
     build = _build(spark, tables_dir)

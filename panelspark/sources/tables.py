@@ -58,6 +58,14 @@ BOUNDARY_FEATURES = T.StructType([
     ])),
 ])
 
+REGION_CODE_PERIODS = T.StructType([
+    T.StructField("period_id", T.LongType()),
+    T.StructField("region_name", T.StringType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+])
+
 SCHEMAS = {
     "stat_tables": STAT_TABLES,
     "export_files": EXPORT_FILES,
@@ -65,6 +73,7 @@ SCHEMAS = {
     "region_codes": REGION_CODES,
     "region_aliases": REGION_ALIASES,
     "boundary_features": BOUNDARY_FEATURES,
+    "region_code_periods": REGION_CODE_PERIODS,
 }
 
 

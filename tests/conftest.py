@@ -15,7 +15,7 @@ import pytest
 from panelspark.session import build_session
 
 TABLES = ["stat_tables", "export_files", "export_lines", "region_codes", "region_aliases",
-          "boundary_features"]
+          "boundary_features", "region_code_periods"]
 
 
 def data_dir() -> str:

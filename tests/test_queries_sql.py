@@ -58,6 +58,8 @@ CASES = {
     "region_trends": (jobs.region_trends, "region_trends"),
     "province_rollup": (jobs.province_rollup, "province_rollup"),
     "total_share": (jobs.total_share, "total_share"),
+    "figure_outliers": (jobs.figure_outliers, "figure_outliers"),
+    "codes_in_force": (jobs.codes_in_force, "codes_in_force"),
     "merged_region_ranking": (jobs.merged_region_ranking, "merged_region_ranking"),
     "merged_heatmap_grid": (jobs.merged_heatmap_grid, "merged_heatmap_grid"),
     "merged_year_over_year": (jobs.merged_year_over_year, "merged_year_over_year"),
@@ -72,6 +74,7 @@ ODD_CASES = ["tidy_panel", "rejected_exports", "numbered_headers", "region_looku
              "unpivoted_cells", "export_profile", "alias_collisions", "formatted_values",
              "ranking_all_slices", "year_over_year_positional_all", "revision_changes",
              "panel_versions", "panel_gaps", "region_trends", "province_rollup", "total_share",
+             "figure_outliers", "codes_in_force",
              "boundary_layer_ingest", "panel_stream_ingest"]
 
 

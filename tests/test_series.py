@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from panelspark.operators import revisions, rollup, series
+from panelspark.operators import regions, revisions, rollup, series
 
 
 def _day(n):
@@ -62,3 +62,26 @@ def test_regions_against_the_published_total(spark):
     totals = spark.createDataFrame([(1, 9, 1, 7.0), (1, 1, 1, 4.0), (3, 2, 1, 0.0)], "export_id long, line_no int, col_pos int, value double")
     got = sorted((r.export_id, r.line_no, r.total, r.share, r.region_sum) for r in rollup.total_share(panel, totals).collect())
     assert got == [(1, 2, 4.0, 0.75, 4.0), (1, 3, 4.0, 0.25, 4.0), (2, 1, None, None, 5.0), (3, 1, 0.0, None, 5.0)]
+
+
+def test_outliers_stand_far_from_their_own_series(spark):
+    series_of = {"A": [10.0, 12.0, 11.0, 13.0, 12.0, 90.0], "B": [5.0, 5.0, 5.0, 5.0, 6.0], "C": [1.0, 1.0, 1.0, 500.0], "D": [7.0] * 6}
+    merged = spark.createDataFrame([(1, region, "c", 2000 + i, value, i) for region, values in series_of.items() for i, value in enumerate(values)],
+                                   "stat_id long, region string, category string, year int, value double, export_id long")
+    got = {(r.region, r.year): r for r in series.series_outliers(merged).collect()}
+    assert set(got) == {("A", 2005), ("B", 2004)}  # C has too few figures to judge, D never changes
+    a, b = got["A", 2005], got["B", 2004]
+    assert (a.median, a.mad, a.export_id, a.sets_scale) == (12.0, 1.0, 5, True) and a.score == pytest.approx(0.6745 * 78)
+    assert (b.median, b.mad, b.score, b.sets_scale) == (5.0, 0.0, None, False)
+
+
+def test_a_figure_has_the_code_of_its_year(spark):
+    day = dt.date
+    periods = [(1, "A", "11", None, day(2010, 12, 31)), (2, "A", "12", day(2010, 12, 31), day(2015, 1, 1)), (3, "A", "13", day(2014, 6, 1), day(2016, 1, 1)),
+               (4, "A", "14", day(2014, 6, 1), day(2015, 1, 1)), (5, "A", "15", day(2018, 1, 1), None), (6, None, "99", None, None)]
+    register = spark.createDataFrame(periods, "period_id long, region_name string, code string, valid_from date, valid_to date")
+    figures = spark.createDataFrame([("A", year, "15") for year in (2009, 2010, 2013, 2014, 2015, 2016, 2018)] + [("B", 2018, None)],
+                                    "region string, year int, code string")
+    got = sorted((r.region, r.year, r.code, r.latest_code) for r in regions.codes_in_force(figures, register).collect())
+    assert got == [("A", 2009, "11", "15"), ("A", 2010, "12", "15"), ("A", 2013, "12", "15"), ("A", 2014, "14", "15"), ("A", 2015, "13", "15"),
+                   ("A", 2016, None, "15"), ("A", 2018, "15", "15"), ("B", 2018, None, None)]

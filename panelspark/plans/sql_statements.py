@@ -16,25 +16,8 @@ def stages_sql() -> str:
     return (_HERE / "panel_stages.sql").read_text()
 
 
-def query_sql(name: str, params: dict[str, object] | None = None) -> str:
-    """The full statement for ``name``: shared stages, then the query's own SELECT.
-
-    ``params`` fill ``{placeholders}`` of parameterised queries with SQL literals.
-    """
+def query_sql(name: str) -> str:
+    """The full statement for ``name``: shared stages, then the query's own SELECT."""
     body = (_HERE / f"{name}.sql").read_text()
-    for key, value in (params or {}).items():
-        body = body.replace("{" + key + "}", _literal(value))
     stages = "\n".join(line for line in stages_sql().splitlines() if not line.startswith("--"))
     return f"WITH {stages}\nSELECT * FROM (\n{body}\n) AS q"
-
-
-def _literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        return "'" + value.replace("'", "''") + "'"
-    return str(value)
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "panel_stages")

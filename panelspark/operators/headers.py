@@ -33,14 +33,14 @@ def export_catalog(export_files: DataFrame, stat_tables: DataFrame) -> DataFrame
         .join(F.broadcast(stats), "stat_id")
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
-    """Line 0 of every export, once: ``export_id, header``."""
-    return (lines.filter(F.col("line_no") == 0)
+def header_lines(lines: DataFrame, line_no: int = 0) -> DataFrame:
+    """Line 0 of every export, or another one, once: ``export_id, header``."""
+    return (lines.filter(F.col("line_no") == line_no)
             .select("export_id", F.col("cells").alias("header"))
             .dropDuplicates(["export_id"]))
 
 
-def _value_headers(header) -> F.Column:
+def value_headers(header) -> F.Column:
     """Header cells of the value columns (positions 1..n)."""
     return F.slice(header, 2, F.greatest(F.size(header) - 1, F.lit(0)))
 
@@ -57,7 +57,7 @@ def numbered_headers(lines: DataFrame) -> DataFrame:
     keeps its name, the next ones become ``2023.1``, ``2023.2`` and so on.
     """
     hdr = header_lines(lines)
-    values = _value_headers(F.col("header"))
+    values = value_headers(F.col("header"))
     with_occ = hdr.select(
         "export_id",
         F.arrays_zip(values.alias("text"), _occurrences(values).alias("occ")).alias("cols"))
@@ -83,7 +83,7 @@ def parse_headers(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     hdr = header_lines(lines)
     joined = catalog.join(hdr, "export_id", "left")
-    values = _value_headers(F.col("header"))
+    values = value_headers(F.col("header"))
     occ = _occurrences(values)
     n_cats = F.size("categories")
     is_year = F.transform(values, lambda x: F.coalesce(x.rlike(YEAR_PATTERN), F.lit(False)))

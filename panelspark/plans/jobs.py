@@ -16,14 +16,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators import audit, boundaries, change, headers, regions, revisions, rollup, series, shares, slices
+from panelspark.operators import audit, boundaries, change, headers, regions, revisions, rollup, series, shares, slices, suggestions, thinning, wide
 from panelspark.functions.text import with_decimal_text
 from panelspark.plans import storage, views
-from panelspark.plans.panel import PanelBuild
-from panelspark.session import job_dir
+from panelspark.plans.panel import PanelBuild, RecoveredBuild
+from panelspark.session import ensure_checkpoint_dir, job_dir
 from panelspark.sources.geojson import read_boundary_features
 from panelspark.sources.tables import Tables, load_tables, read_table
-from panelspark.sources.wide_csv import export_ids_from_names, read_export_lines_csv
+from panelspark.sources.wide_csv import csv_record, export_ids_from_names, read_export_lines_csv
 
 
 def _build(spark: SparkSession, tables_dir: str) -> PanelBuild:
@@ -83,6 +83,15 @@ def rejected_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return headers.rejected_exports(_build(spark, tables_dir).parsed_headers)
 
 
+def recovered_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and return the figures of rejected exports whose columns the sub-header can label.
+
+    The exports that stay rejected are stored beside them as ``unrecovered_exports``, with the reason.
+    """
+    return store_panel(RecoveredBuild(load_tables(spark, tables_dir)), job_dir(spark, tables_dir, "recovered_panel"),
+                       job_dir(spark, tables_dir, "unrecovered_exports"))
+
+
 def export_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = load_tables(spark, tables_dir)
     return headers.export_headers(tables.export_lines, tables.export_files)
@@ -130,6 +139,12 @@ def unmapped_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.unmapped_regions(_build(spark, tables_dir).panel)
 
 
+def region_name_suggestions(spark: SparkSession, tables_dir: str, distance: int = 1) -> DataFrame:
+    """Known regions that each unmapped region name may stand for, so that aliases can be added."""
+    build = _build(spark, tables_dir)
+    return suggestions.region_suggestions(audit.unmapped_regions(build.panel), build.tables.region_aliases, build.tables.region_codes, distance)
+
+
 def non_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.non_numeric_cells(_build(spark, tables_dir).values)
 
@@ -305,6 +320,14 @@ def boundary_layer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                        job_dir(spark, tables_dir, "boundary_quarantine"))
 
 
+def thinned_boundaries(spark: SparkSession, tables_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Store and return the map layer with its lines thinned to what a map can show: by default a hundredth of a degree."""
+    rows = thinning.thinned_layer(_layer(spark, tables_dir), tolerance)
+    path = job_dir(spark, tables_dir, "thinned_boundaries")
+    rows.write.mode("overwrite").parquet(path)
+    return storage.read_stored(spark, path, rows.schema)
+
+
 def geojson_folder_layer(spark: SparkSession, geojson_dir: str, key: str = "CTPRVN_CD") -> DataFrame:
     """Load a folder of GeoJSON files into the stored map layer, keyed by the property ``key``.
 
@@ -360,6 +383,18 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
                                     "export_id bigint")
 
 
+def clean_wide_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one clean CSV file per statistic from the stored merged panel (see ``current_panel``) and return the lines.
+
+    The files lie in ``clean_exports/stat_id=<id>/``. Read as an export with two header rows, each gives the merged figures back.
+    """
+    ensure_checkpoint_dir(spark)
+    lines = wide.wide_lines(current_panel(spark, tables_dir), load_tables(spark, tables_dir).stat_tables).checkpoint()
+    (lines.repartition("stat_id").sortWithinPartitions("stat_id", "line_no").select("stat_id", csv_record(F.col("cells")).alias("value"))
+     .write.mode("overwrite").partitionBy("stat_id").text(job_dir(spark, tables_dir, "clean_exports")))
+    return lines
+
+
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.revision_changes(revisions.merge_candidates(_build(spark, tables_dir).dated_panel))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from panelspark.operators import cells as cell_ops
 from panelspark.operators import headers as header_ops
 from panelspark.operators import lines as line_ops
+from panelspark.operators.recovery import recover_headers
 from panelspark.operators.regions import lookup_regions
 from panelspark.sources.tables import Tables
 
@@ -91,6 +92,18 @@ class PanelBuild:
                 .select("export_id", "line_no", "col_pos", "year", "category", "value"))
 
 
+class RecoveredBuild(PanelBuild):
+    """The same stages for exports rejected for their header, with columns labelled from the sub-header where it can be done."""
+
+    @cached_property
+    def parsed_headers(self) -> DataFrame:
+        return recover_headers(super().parsed_headers, self.tables.export_lines)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return super().cells.filter(F.col("category").isNotNull())
+
+
 def tidy_panel(tables: Tables) -> DataFrame:
     """The tidy panel: one row per numeric cell of every region line of every accepted export."""
     return PanelBuild(tables).panel

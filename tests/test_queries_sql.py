@@ -60,6 +60,8 @@ CASES = {
     "total_share": (jobs.total_share, "total_share"),
     "figure_outliers": (jobs.figure_outliers, "figure_outliers"),
     "codes_in_force": (jobs.codes_in_force, "codes_in_force"),
+    "recovered_exports": (jobs.recovered_exports, "recovered_exports"),
+    "clean_wide_exports": (jobs.clean_wide_exports, "clean_wide_exports"),
     "merged_region_ranking": (jobs.merged_region_ranking, "merged_region_ranking"),
     "merged_heatmap_grid": (jobs.merged_heatmap_grid, "merged_heatmap_grid"),
     "merged_year_over_year": (jobs.merged_year_over_year, "merged_year_over_year"),
@@ -74,7 +76,7 @@ ODD_CASES = ["tidy_panel", "rejected_exports", "numbered_headers", "region_looku
              "unpivoted_cells", "export_profile", "alias_collisions", "formatted_values",
              "ranking_all_slices", "year_over_year_positional_all", "revision_changes",
              "panel_versions", "panel_gaps", "region_trends", "province_rollup", "total_share",
-             "figure_outliers", "codes_in_force",
+             "figure_outliers", "codes_in_force", "recovered_exports", "clean_wide_exports",
              "boundary_layer_ingest", "panel_stream_ingest"]
 
 
@@ -83,7 +85,7 @@ def test_query_matches_sql(spark, small_dir, name):
     job, sql_name = CASES[name]
     got = job(spark, small_dir).toPandas()
     expected = duck(small_dir).execute(query_sql(sql_name)).df()
-    assert len(expected) > 0 or name in {"rejected_exports"}
+    assert len(expected) > 0 or name in {"rejected_exports", "recovered_exports"}
     assert_same_rows(got, expected)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.text import with_decimal_text
 from panelspark.operators.ordering import number_within_groups
+from panelspark.operators.sizing import broadcast_if_small
 
 
 def wide_lines(merged: DataFrame, stat_tables: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def wide_lines(merged: DataFrame, stat_tables: DataFrame) -> DataFrame:
     figures = with_decimal_text(merged, "value", "text").select(
         "stat_id", "region", F.struct("year", "category").alias("column"), F.regexp_replace("text", r"\.0$", "").alias("text"))
     regions = (figures.groupBy("stat_id", "region").agg(F.map_from_entries(F.collect_list(F.struct("column", "text"))).alias("figures"))
-               .join(layout, "stat_id")
+               .join(broadcast_if_small(layout, "columns"), "stat_id")
                .select("stat_id", "region", F.concat(F.array("region"), F.transform("columns", lambda c: F.try_element_at("figures", c))).alias("cells")))
     numbered = number_within_groups(regions, ["stat_id"], [F.col("region").asc()], "line_no", base=2)
     return headers.unionByName(numbered.select("stat_id", "line_no", "cells"))

@@ -21,6 +21,7 @@ from panelspark.functions.text import with_decimal_text
 from panelspark.plans import storage, views
 from panelspark.plans.panel import PanelBuild, RecoveredBuild
 from panelspark.session import ensure_checkpoint_dir, job_dir
+from panelspark.shipping import ship_package
 from panelspark.sources.geojson import read_boundary_features
 from panelspark.sources.tables import Tables, load_tables, read_table
 from panelspark.sources.wide_csv import csv_record, export_ids_from_names, read_export_lines_csv
@@ -322,6 +323,7 @@ def boundary_layer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def thinned_boundaries(spark: SparkSession, tables_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Store and return the map layer with its lines thinned to what a map can show: by default a hundredth of a degree."""
+    ship_package(spark)
     rows = thinning.thinned_layer(_layer(spark, tables_dir), tolerance)
     path = job_dir(spark, tables_dir, "thinned_boundaries")
     rows.write.mode("overwrite").parquet(path)

@@ -16,9 +16,9 @@ def series_gaps(values: DataFrame) -> DataFrame:
 
     ``values`` are unpivoted cells, with or without a number. ``n_listed`` counts the exports that list the figure without one:
     none means that no download covers it, more that a number is missing at the source.
-    All three groupings share one shuffle by series.
+    All three groupings do without a shuffle if the cells come gathered by statistic and region.
     """
-    cells = values.where(F.col("region").isNotNull()).select(*SERIES, "year", "export_id", "is_number").repartition(*SERIES)
+    cells = values.where(F.col("region").isNotNull()).select(*SERIES, "year", "export_id", "is_number")
     exports = cells.groupBy(*SERIES, "year", "export_id").agg(F.max("is_number").alias("has_figure"))
     years = exports.groupBy(*SERIES, "year").agg(F.max("has_figure").alias("has_figure"), F.count(F.lit(1)).alias("n_exports"))
     found = years.groupBy(*SERIES).agg(

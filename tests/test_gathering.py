@@ -7,6 +7,7 @@ import re
 import pytest
 
 from panelspark.operators import change, revisions, series, slices
+from panelspark.plans import jobs, views
 from panelspark.plans.panel import PanelBuild
 from panelspark.sources.tables import load_tables
 
@@ -30,3 +31,27 @@ def _cell_shuffles(df) -> int:
 ])
 def test_cells_are_shuffled_no_more_than_needed(spark, small_dir, gathered_by, job, shuffles):
     assert _cell_shuffles(job(PanelBuild(load_tables(spark, small_dir), gathered_by))) == shuffles
+
+
+@pytest.fixture
+def large_dictionaries(spark):
+    """Plans as for region codes and boundaries too large for the planner to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_lines_are_shuffled_once_to_find_copies_codes_and_series(spark, small_dir, large_dictionaries):
+    plan = jobs.region_trends(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(((?:first_cell|stat_id#\d+L?, region|region)\b)", plan) == ["region"]
+
+
+def test_map_layers_shuffle_no_cells(spark, small_dir, large_dictionaries):
+    assert _cell_shuffles(jobs.choropleth_all_slices(spark, small_dir)) == 0
+
+
+def test_choosing_an_opening_slice_shuffles_no_cells_but_its_own(spark, small_dir, large_dictionaries):
+    build = PanelBuild(load_tables(spark, small_dir))
+    assert _cell_shuffles(views.opening_views(build.panel, build.figures)) == 1

@@ -77,7 +77,8 @@ ODD_CASES = ["tidy_panel", "rejected_exports", "numbered_headers", "region_looku
              "ranking_all_slices", "year_over_year_positional_all", "revision_changes",
              "panel_versions", "panel_gaps", "region_trends", "province_rollup", "total_share",
              "figure_outliers", "codes_in_force", "recovered_exports", "clean_wide_exports",
-             "boundary_layer_ingest", "panel_stream_ingest"]
+             "boundary_layer_ingest", "panel_stream_ingest", "distinct_years", "distinct_categories", "slice_titles",
+             "default_selection", "dashboard_opening_view", "scaled_panel", "choropleth_all_slices"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -10,6 +11,7 @@ from panelspark.operators import change, revisions, series, slices
 from panelspark.plans import jobs, views
 from panelspark.plans.panel import PanelBuild
 from panelspark.sources.tables import load_tables
+from tests.test_repairs import _tables
 
 BY_SERIES, BY_LISTED_REGION = ("stat_id", "region"), ("export_id", "region")
 
@@ -55,3 +57,14 @@ def test_map_layers_shuffle_no_cells(spark, small_dir, large_dictionaries):
 def test_choosing_an_opening_slice_shuffles_no_cells_but_its_own(spark, small_dir, large_dictionaries):
     build = PanelBuild(load_tables(spark, small_dir))
     assert _cell_shuffles(views.opening_views(build.panel, build.figures)) == 1
+
+
+def test_copies_of_a_line_count_once(spark):
+    """The tables are made up for this test."""
+    lines = [["Region", "2019", "2020"], ["Region", "cases", "cases"], ["Old A", "1", "-"], ["B", "3", "5"]]
+    tables = _tables(spark, {1: lines})
+    build = PanelBuild(replace(tables, export_lines=tables.export_lines.unionAll(tables.export_lines)))
+    assert [tuple(r) for r in slices.default_selection(build.panel, build.figures).collect()] == [(1, 2020, "share", 1)]
+    got = {(r.line_no, r.col_pos): r.bar for r in slices.scaled_panel(build.panel, build.figures).collect()}
+    assert set(got) == {(2, 1), (3, 1), (3, 2)} and got[3, 1] == got[3, 2] > got[2, 1]
+    assert build.panel.count() == 3

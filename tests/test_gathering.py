@@ -10,6 +10,7 @@ import pytest
 from panelspark.operators import change, revisions, series, slices
 from panelspark.plans import jobs, views
 from panelspark.plans.panel import PanelBuild
+from panelspark.session import job_dir
 from panelspark.sources.tables import load_tables
 from tests.test_repairs import _tables
 
@@ -35,6 +36,26 @@ def test_cells_are_shuffled_no_more_than_needed(spark, small_dir, gathered_by, j
     assert _cell_shuffles(job(PanelBuild(load_tables(spark, small_dir), gathered_by))) == shuffles
 
 
+def test_merging_makes_no_row_per_figure(spark, small_dir):
+    plan = revisions.merge_packed(PanelBuild(load_tables(spark, small_dir)).packed_figures)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    jobs.panel_revision_merge,
+])
+def test_the_merged_panel_is_stored_by_region(spark, small_dir, tmp_path, job):
+    key = "spark.panelspark.output.dir"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(tmp_path))
+    try:
+        job(spark, small_dir).count()
+        stored = spark.read.parquet(job_dir(spark, small_dir, "merged_panel"))
+    finally:
+        spark.conf.set(key, before)
+    assert stored.count() == stored.select("stat_id", "region").distinct().count() > 0
+
+
 @pytest.fixture
 def large_dictionaries(spark):
     """Plans as for region codes and boundaries too large for the planner to broadcast."""

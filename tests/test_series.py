@@ -25,6 +25,21 @@ def test_a_figure_has_one_winner_at_any_moment(spark):
     assert [(r.export_id, r.value) for r in current] == [(6, 7.0)]
 
 
+def test_packed_figures_have_the_same_winners(spark):
+    # (region, year, category, export, downloaded, value): ties, a null category, and a year that one line lists twice.
+    figures = [("A", 2020, "c", 1, 0, 5.0), ("A", 2020, "c", 2, 3, 4.0), ("A", 2020, "c", 3, 3, 1.0), ("A", 2020, "c", 3, 3, 2.0),
+               ("A", 2020, None, 1, 0, 7.0), ("A", 2020, None, 2, 3, 8.0), ("A", 2021, "c", 1, 0, 6.0), ("B", 2020, "c", 1, 0, 9.0)]
+    rows = spark.createDataFrame([(1, region, year, category, "11", value, export, _day(down)) for region, year, category, export, down, value in figures],
+                                 "stat_id long, region string, year int, category string, code string, value double, export_id long, "
+                                 "downloaded_at timestamp_ntz")
+    packed = revisions.pack(rows.where("export_id < 3")).unionByName(revisions.pack(rows.where("export_id > 1")))
+    expected = set(map(tuple, revisions.merge_current(rows).collect()))
+    once = revisions.merge_packed(packed)
+    for merged in (once, revisions.merge_packed(once)):
+        got = list(map(tuple, revisions.unpack(merged).collect()))
+        assert len(got) == len(expected) == 4 and set(got) == expected
+
+
 def test_gaps_tell_missing_downloads_from_missing_numbers(spark):
     # Region A: 2021 is listed without a number by two exports, 2022 by none, 2019 and 2024 lie outside the series.
     cells = [("A", 2020, 1, True), ("A", 2021, 1, False), ("A", 2021, 1, False), ("A", 2021, 2, False), ("A", 2023, 2, True),

@@ -47,16 +47,24 @@ def _median(values: Column) -> Column:
     return (F.element_at(ordered, ((n + 1) / 2).cast("int")) + F.element_at(ordered, (n / 2).cast("int") + 1)) / 2
 
 
-def series_outliers(merged: DataFrame, limit: float = 3.5, least_figures: int = 5) -> DataFrame:
+def packed_series(packed: DataFrame) -> DataFrame:
+    """``stat_id, region, category, figures`` from the packed merged panel, whose rows hold all series of a region: no row moves."""
+    regions = packed.select("stat_id", "region", "figures", F.explode(F.array_distinct("figures.category")).alias("category"))
+    return regions.select(*SERIES, F.transform(F.filter("figures", lambda f: f.category.eqNullSafe(F.col("category"))),
+                                               lambda f: F.struct(f.year.alias("year"), f.value.alias("value"), f.export_id.alias("export_id"))).alias("figures"))
+
+
+def series_outliers(merged: DataFrame, limit: float = 3.5, least_figures: int = 5, gathered: DataFrame | None = None) -> DataFrame:
     """Figures whose distance from their series' median is far beyond the usual one.
 
     ``score`` is 0.6745 times the distance over the median distance, which for normally distributed figures counts standard
     deviations; one wrong figure can't hide itself by shifting a mean. Where most figures are equal, the usual distance is 0:
     then every other figure is reported, without a score. ``sets_scale`` marks the largest figure of a statistic's year and
-    category, which the bars of that slice are scaled to.
+    category, which the bars of that slice are scaled to. ``gathered`` are the same figures by series, where they are at hand.
     """
-    found = (merged.groupBy(*SERIES).agg(F.collect_list(F.struct("year", "value", "export_id")).alias("figures"))
-             .where(F.size("figures") >= least_figures)
+    if gathered is None:
+        gathered = merged.groupBy(*SERIES).agg(F.collect_list(F.struct("year", "value", "export_id")).alias("figures"))
+    found = (gathered.where(F.size("figures") >= least_figures)
              .withColumn("median", _median(F.col("figures.value")))
              .withColumn("mad", _median(F.transform("figures", lambda f: F.abs(f.value - F.col("median")))))
              .select(*SERIES, "median", "mad", F.inline("figures")))

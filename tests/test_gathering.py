@@ -45,6 +45,7 @@ def test_merging_makes_no_row_per_figure(spark, small_dir):
     jobs.panel_revision_merge,
     jobs.merged_region_ranking,
     jobs.merged_heatmap_grid,
+    jobs.merged_year_over_year,
 ])
 def test_the_merged_panel_is_stored_by_region(spark, small_dir, tmp_path, job):
     key = "spark.panelspark.output.dir"

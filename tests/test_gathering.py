@@ -46,6 +46,7 @@ def test_merging_makes_no_row_per_figure(spark, small_dir):
     jobs.merged_region_ranking,
     jobs.merged_heatmap_grid,
     jobs.merged_year_over_year,
+    jobs.figure_outliers,
 ])
 def test_the_merged_panel_is_stored_by_region(spark, small_dir, tmp_path, job):
     key = "spark.panelspark.output.dir"
@@ -74,6 +75,11 @@ def test_lines_are_shuffled_once_to_find_copies_codes_and_series(spark, small_di
     assert re.findall(r"Exchange hashpartitioning\(((?:first_cell|stat_id#\d+L?, region|region)\b)", plan) == ["region"]
 
 
+def test_outliers_are_judged_where_their_series_lies(spark, small_dir):
+    plan = jobs.figure_outliers(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall(r"Exchange hashpartitioning\((?:stat_id#\d+L?, region)\b", plan)
+
+
 def test_map_layers_shuffle_no_cells(spark, small_dir, large_dictionaries):
     assert _cell_shuffles(jobs.choropleth_all_slices(spark, small_dir)) == 0
 

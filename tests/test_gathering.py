@@ -8,7 +8,8 @@ from dataclasses import replace
 import pytest
 
 from panelspark.operators import change, revisions, series, slices
-from panelspark.plans import jobs, views
+from panelspark.operators.cells import unpack_years
+from panelspark.plans import jobs, storage, views
 from panelspark.plans.panel import PanelBuild
 from panelspark.session import job_dir
 from panelspark.sources.tables import load_tables
@@ -80,6 +81,15 @@ def test_outliers_are_judged_where_their_series_lies(spark, small_dir):
     assert not re.findall(r"Exchange hashpartitioning\((?:stat_id#\d+L?, region)\b", plan)
 
 
+def test_slices_are_ranked_and_compared_after_one_shuffle_of_lines(spark, small_dir, large_dictionaries):
+    by_place = jobs.year_over_year_positional_all(spark, small_dir)
+    plan = by_place._jdf.queryExecution().executedPlan().toString()
+    assert _cell_shuffles(by_place) == 0 and re.findall(r"Exchange hashpartitioning\(export_id#\d+L?, year#\d+, \d+\)", plan)
+    build = PanelBuild(load_tables(spark, small_dir))
+    lines = storage.with_export_bucket(build.yearly_lines).repartition(8, "year", storage.EXPORT_BUCKET)
+    assert _cell_shuffles(slices.ranked_slices(unpack_years(lines), ["year", storage.EXPORT_BUCKET])) == 0
+
+
 def test_map_layers_shuffle_no_cells(spark, small_dir, large_dictionaries):
     assert _cell_shuffles(jobs.choropleth_all_slices(spark, small_dir)) == 0
 

@@ -99,6 +99,11 @@ def test_choosing_an_opening_slice_shuffles_no_cells_but_its_own(spark, small_di
     assert _cell_shuffles(views.opening_views(build.panel, build.figures)) == 1
 
 
+def test_no_cell_is_unpivoted_by_an_interpreted_function(spark, small_dir):
+    plan = PanelBuild(load_tables(spark, small_dir), ("region",)).cells._jdf.queryExecution().executedPlan().toString()
+    assert "lambdafunction" not in plan.split("Generate inline")[1].splitlines()[0]
+
+
 def test_copies_of_a_line_count_once(spark):
     """The tables are made up for this test."""
     lines = [["Region", "2019", "2020"], ["Region", "cases", "cases"], ["Old A", "1", "-"], ["B", "3", "5"]]

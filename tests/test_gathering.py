@@ -6,6 +6,7 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.operators import change, revisions, series, slices
 from panelspark.operators.cells import unpack_years
@@ -99,6 +100,23 @@ def test_choosing_an_opening_slice_shuffles_no_cells_but_its_own(spark, small_di
     assert _cell_shuffles(views.opening_views(build.panel, build.figures)) == 1
 
 
+def test_both_alignments_are_compared_after_one_shuffle_of_lines(spark, small_dir, large_dictionaries):
+    plan = jobs.yoy_alignment_diffs(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(export_id#\d+L?, year#\d+, \d+\)", plan)) == 1
+    assert not re.findall(r"Exchange hashpartitioning\(export_id#\d+L?, year#\d+, category", plan)
+
+
+def test_alignments_differ_as_their_two_tables_do(spark):
+    """The tables are made up for this test; line 3 is listed for two regions."""
+    lines = [["Region", "2019", "2020"], ["Region", "cases", "cases"], ["Old A", "1", "4"], ["B", "-", "5"], ["C", "2", "9"]]
+    tables = _tables(spark, {1: lines})
+    again = tables.export_lines.where("line_no = 4").withColumn("line_no", F.lit(3))
+    build = PanelBuild(replace(tables, export_lines=tables.export_lines.unionAll(again)))
+    expected = change.alignment_differences(change.change_by_region(build.panel), change.change_by_position(build.panel))
+    got = change.yearly_alignment_differences(build.yearly_lines)
+    assert sorted(got.collect()) == sorted(expected.collect()) != []
+
+
 def test_no_cell_is_unpivoted_by_an_interpreted_function(spark, small_dir):
     plan = PanelBuild(load_tables(spark, small_dir), ("region",)).cells._jdf.queryExecution().executedPlan().toString()
     assert "lambdafunction" not in plan.split("Generate inline")[1].splitlines()[0]

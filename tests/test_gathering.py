@@ -122,6 +122,13 @@ def test_no_cell_is_unpivoted_by_an_interpreted_function(spark, small_dir):
     assert "lambdafunction" not in plan.split("Generate inline")[1].splitlines()[0]
 
 
+def test_the_busiest_export_is_found_without_moving_cells(spark, small_dir, large_dictionaries):
+    build = PanelBuild(load_tables(spark, small_dir))
+    sizes = build.line_sizes.groupBy("export_id").agg(F.sum("n").alias("n"))
+    assert sorted(sizes.collect()) == sorted(build.panel.groupBy("export_id").agg(F.count(F.lit(1)).alias("n")).collect())
+    assert "Generate" not in sizes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_copies_of_a_line_count_once(spark):
     """The tables are made up for this test."""
     lines = [["Region", "2019", "2020"], ["Region", "cases", "cases"], ["Old A", "1", "-"], ["B", "3", "5"]]
